@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,3 +49,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table stored as ``<data_dir>/<table>.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    Cuts the lineage: later stages (and retries after a lost executor) read the
+    written partitions instead of recomputing model scoring or preparation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
