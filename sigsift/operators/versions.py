@@ -16,8 +16,8 @@ from sigsift.layout import EVENT_ID, VERSION
 def current_events(
     df: DataFrame,
     columns: list[str] | None = None,
-    key: str = EVENT_ID,
-    version: str = VERSION,
+    key: str | list[str] = EVENT_ID,
+    version: str | None = VERSION,
     keep_version: bool = False,
 ) -> DataFrame:
     """One row per key: the requested columns of the highest-version row.
@@ -27,15 +27,20 @@ def current_events(
     rows is reduced on every input partition instead of landing on one task. Only
     ``columns`` travel through the shuffle.
 
-    ``columns`` defaults to every column. The version column is returned when it is
-    among ``columns`` or ``keep_version`` is set.
+    ``key`` is a column or a list of columns. ``columns`` defaults to every column.
+    The version column is returned when it is among ``columns`` or ``keep_version``
+    is set. Without a version, rows equal in the key must be copies, and one of
+    them is kept.
     """
-    wanted = [c for c in (columns or df.columns) if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    wanted = [c for c in (columns or df.columns) if c not in keys]
+    if version is None:
+        return df.select(*keys, *wanted).dropDuplicates(keys)
     carried = [c for c in wanted if c != version]
     latest = F.max(F.struct(F.col(version).alias("__version"), *[F.col(c) for c in carried]))
-    out = df.groupBy(key).agg(latest.alias("__row"))
+    out = df.groupBy(*keys).agg(latest.alias("__row"))
     keep = version in wanted or keep_version
-    fields = [F.col(key)] + [
+    fields = [F.col(k) for k in keys] + [
         F.col("__row.__version").alias(version) if c == version else F.col(f"__row.{c}").alias(c)
         for c in ([version] if keep and version not in wanted else []) + wanted
     ]
