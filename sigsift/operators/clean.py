@@ -48,12 +48,17 @@ def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.filter(~reduce(or_, [_is_missing(F.col(c)) for c in cols]))
 
 
+def holds_sentinel(sentinel: float = SENTINEL, cols: list[str] | None = None) -> Column:
+    """True where any of ``cols`` equals ``sentinel`` (NULL never matches)."""
+    cols = cols or VALUE_COLUMNS
+    return reduce(or_, [F.coalesce(F.col(c) == F.lit(sentinel), F.lit(False)) for c in cols])
+
+
 def drop_sentinel(
     df: DataFrame, sentinel: float = SENTINEL, cols: list[str] | None = None
 ) -> DataFrame:
     """Drop rows holding ``sentinel`` in any of ``cols``."""
-    cols = cols or VALUE_COLUMNS
-    return df.filter(~reduce(or_, [F.coalesce(F.col(c) == F.lit(sentinel), F.lit(False)) for c in cols]))
+    return df.filter(~holds_sentinel(sentinel, cols))
 
 
 def clean(

@@ -32,18 +32,17 @@ def bucket_of(key: str | list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not an empty folder, on any Hadoop filesystem."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
 def read_target(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current target table, or an empty frame of ``schema`` when none exists yet."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -167,3 +167,28 @@ def positive_probability(model, df: DataFrame, output: str, features_col: str =
     """
     scored = model.transform(with_vector(df, features_col))
     return scored.withColumn(output, vector_element("probability", 1)).drop(_VECTOR, *_OUTPUTS)
+
+
+def save_fitted(model, path: str) -> str:
+    """Save a fitted MLlib model under ``path`` (replacing an earlier one); returns the path."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_fitted(preset: str | Preset, path: str):
+    """Load a model saved by ``save_fitted`` for the given preset's estimator kind."""
+    from pyspark.ml.classification import (
+        GBTClassificationModel,
+        LogisticRegressionModel,
+        MultilayerPerceptronClassificationModel,
+        RandomForestClassificationModel,
+    )
+
+    kind = (PRESETS[preset] if isinstance(preset, str) else preset).kind
+    loader = {
+        "gbt": GBTClassificationModel,
+        "rf": RandomForestClassificationModel,
+        "lr": LogisticRegressionModel,
+        "mlp": MultilayerPerceptronClassificationModel,
+    }[kind]
+    return loader.load(path)

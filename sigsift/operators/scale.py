@@ -109,3 +109,25 @@ def fit_standardizer(
     means = tuple(row[f"m{i}"] for i in range(len(cols)))
     stds = tuple(row[f"s{i}"] for i in range(len(cols)))
     return Standardizer(tuple(cols), means, stds, center)
+
+
+def save_standardizer(spark, standardizer: Standardizer, path: str) -> str:
+    """Write the fitted statistics as a small Parquet table (one row per feature)."""
+    rows = [
+        (c, i, standardizer.means[i], standardizer.stds[i], standardizer.center)
+        for i, c in enumerate(standardizer.cols)
+    ]
+    frame = spark.createDataFrame(rows, "feature string, position int, mean double, stddev double, center boolean")
+    frame.coalesce(1).write.mode("overwrite").parquet(path)
+    return path
+
+
+def load_standardizer(spark, path: str) -> Standardizer:
+    """Read statistics written by ``save_standardizer`` (one small row per feature)."""
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["position"])
+    return Standardizer(
+        tuple(r["feature"] for r in rows),
+        tuple(r["mean"] for r in rows),
+        tuple(r["stddev"] for r in rows),
+        bool(rows[0]["center"]) if rows else True,
+    )
