@@ -14,6 +14,41 @@ from sigsift.layout import VALUE_COLUMNS
 from sigsift.session import table_path
 
 
+# Stored layouts of the delivered tables, used wherever types must not be inferred.
+COLLISION_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("run_number", T.LongType()),
+        T.StructField("lumi_block", T.IntegerType()),
+        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("reco_version", T.IntegerType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+    + [T.StructField(c, T.DoubleType()) for c in VALUE_COLUMNS]
+)
+EVENT_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+MODEL_SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("scoring_run", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("event_id", T.LongType()),
+    ]
+    + [T.StructField(c, T.DoubleType()) for c in ("label", "raw_score", "probability", "prediction")]
+)
+TABLE_SCHEMAS = {
+    "collision_events": COLLISION_EVENTS_SCHEMA,
+    "event_lines": EVENT_LINES_SCHEMA,
+    "model_scores": MODEL_SCORES_SCHEMA,
+}
+
+
 def event_schema(columns: list[str] | None = None) -> T.StructType:
     """Headerless event-file schema: nullable doubles, label first by default."""
     return T.StructType([T.StructField(c, T.DoubleType(), True) for c in (columns or VALUE_COLUMNS)])

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsift.session import table_path
+from sigsift.sources.events import TABLE_SCHEMAS
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The table's files as a stream of arriving rows, with the stored schema.
+    """The table's files as a stream of arriving rows, with the table's fixed schema.
 
-    New files matching ``<table>.parquet`` in ``data_dir`` are picked up as they land;
-    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    Files named ``<table>*.parquet`` in ``data_dir`` are picked up as they land, so
+    later deliveries can sit beside the first file; ``max_files_per_trigger`` bounds
+    the size of one micro-batch.
     """
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
