@@ -12,9 +12,6 @@ the summaries are single-pass global aggregates with map-side partial aggregatio
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +42,18 @@ def null_sentinel(
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Keep rows with no NULL and no NaN in ``cols``; the sentinel counts as a value."""
     cols = cols or VALUE_COLUMNS
-    return df.filter(~reduce(or_, [_is_missing(F.col(c)) for c in cols]))
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    return df.filter(~F.exists(values, _is_missing))
 
 
 def holds_sentinel(sentinel: float = SENTINEL, cols: list[str] | None = None) -> Column:
-    """True where any of ``cols`` equals ``sentinel`` (NULL never matches)."""
+    """True where any of ``cols`` equals ``sentinel`` (NULL never matches).
+
+    One array test instead of a wide OR keeps both planning and generated code small.
+    """
     cols = cols or VALUE_COLUMNS
-    return reduce(or_, [F.coalesce(F.col(c) == F.lit(sentinel), F.lit(False)) for c in cols])
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    return F.coalesce(F.array_contains(values, F.lit(float(sentinel))), F.lit(False))
 
 
 def drop_sentinel(

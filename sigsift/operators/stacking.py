@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from sigsift.operators.models import fit, positive_probability, score
 from sigsift.operators.scale import Standardizer, fit_standardizer
+from sigsift.session import run_concurrently
 
 # (preset, meta-feature column) of each base learner, in meta-feature order.
 DEFAULT_BASES = (("stack_rf", "rf_prob"), ("stack_gbt", "gbt_prob"), ("stack_lr", "lr_prob"))
@@ -60,8 +61,10 @@ class StackingClassifier:
     label_col: str = "label"
 
     def fit_bases(self, train: DataFrame) -> list[tuple[str, object]]:
-        """Fit every base learner once on ``train``."""
-        return [(column, fit(train, preset, self.features_col, self.label_col)) for preset, column in self.bases]
+        """Fit every base learner once on ``train``; the fits run as concurrent jobs."""
+        models = run_concurrently(lambda preset: fit(train, preset, self.features_col, self.label_col),
+                                  [preset for preset, _ in self.bases])
+        return [(column, model) for (_, column), model in zip(self.bases, models)]
 
     def fit(self, train: DataFrame, bases: list[tuple[str, object]] | None = None) -> StackingModel:
         """Fit bases (unless given), the meta-feature scaling and the meta-learner.

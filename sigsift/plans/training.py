@@ -21,7 +21,7 @@ from sigsift.operators.roc import auc, roc_table
 from sigsift.operators.stacking import DEFAULT_BASES, StackingClassifier, StackingModel, meta_feature_frame
 from sigsift.plans.prepare import PreparedEvents, prepare_events
 from sigsift.plans.scores import rank_models
-from sigsift.session import job_dir, materialize
+from sigsift.session import job_dir, materialize, run_concurrently
 from sigsift.sources.events import read_collision_events
 from sigsift.sources.results import read_csv_report, write_csv
 
@@ -151,11 +151,12 @@ def stacking_base_learners_table(spark: SparkSession, data_dir: str) -> DataFram
     """Held-out AUC of each of the three stacking base learners."""
     prep = prepared(spark, data_dir)
     test = prep.test().select(EVENT_ID, LABEL, "scaled")
-    parts = []
-    for preset, _ in DEFAULT_BASES:
+    def scored(preset: str) -> DataFrame:
         fitted = fit(prep.train(), preset, "scaled", LABEL)
-        scored = score(fitted, test, "scaled", keep=[LABEL]).select(F.lit(preset).alias("base"), LABEL, "probability")
-        parts.append(materialize(scored))
+        out = score(fitted, test, "scaled", keep=[LABEL]).select(F.lit(preset).alias("base"), LABEL, "probability")
+        return materialize(out)
+
+    parts = run_concurrently(scored, [preset for preset, _ in DEFAULT_BASES])
     prep.unpersist()
     return auc(reduce(DataFrame.unionByName, parts), "probability", LABEL, ["base"]).select("base", "auc")
 
@@ -190,11 +191,10 @@ def model_scores(prep: PreparedEvents, models: Sequence[str]) -> DataFrame:
     fitted, so the union reads small materialised tables instead of re-running every
     model inside one plan.
     """
-    parts = [
-        materialize(held_out_scores(prep, m).select(F.lit(m).alias("model"), EVENT_ID, LABEL, "probability"))
-        for m in models
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    def scored(m: str) -> DataFrame:
+        return materialize(held_out_scores(prep, m).select(F.lit(m).alias("model"), EVENT_ID, LABEL, "probability"))
+
+    return reduce(DataFrame.unionByName, run_concurrently(scored, models))
 
 
 def compare_models(prep: PreparedEvents, models: Sequence[str]) -> DataFrame:

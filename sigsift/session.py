@@ -59,3 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(fn, items, max_workers: int | None = None) -> list:
+    """``[fn(x) for x in items]`` with the calls submitted as concurrent Spark jobs.
+
+    Independent model fits issue many small jobs each; running them side by side
+    keeps executors busy between one fit's stages. Results keep the input order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=max_workers or len(items)) as pool:
+        return list(pool.map(fn, items))
