@@ -164,7 +164,7 @@ def standardize_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 _VALUES = ", ".join(VALUE_COLUMNS)
-_FILLED = ", ".join(f"coalesce(CASE WHEN isnan({c}) THEN 0.0 ELSE {c} END, 0.0) AS {c}" for c in VALUE_COLUMNS)
+_FILLED = ", ".join(f"coalesce(CASE WHEN (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan') THEN 0.0 ELSE {c} END, 0.0) AS {c}" for c in VALUE_COLUMNS)
 _HAS_SENTINEL = " OR ".join(f"{c} = -999.0" for c in VALUE_COLUMNS)
 _SPLIT_DRAW = (
     "CAST(CAST('0x' || substr(md5(CAST(event_id AS VARCHAR) || ':" + SPLIT_SALT + "'), 1, 8) AS BIGINT)"
@@ -190,10 +190,10 @@ SENTINEL_TO_NULL_SQL = "SELECT event_id, " + ", ".join(
 ) + f" FROM ({CURRENT_EVENTS_SQL})"
 
 DROP_INCOMPLETE_EVENTS_SQL = f"SELECT * FROM ({CURRENT_EVENTS_SQL}) WHERE " + " AND ".join(
-    f"{c} IS NOT NULL AND NOT isnan({c})" for c in VALUE_COLUMNS
+    f"{c} IS NOT NULL AND NOT (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan')" for c in VALUE_COLUMNS
 )
 
-_MISSING = {c: f"({c} IS NULL OR isnan({c}) OR {c} = -999.0)" for c in VALUE_COLUMNS}
+_MISSING = {c: f"({c} IS NULL OR (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan') OR {c} = -999.0)" for c in VALUE_COLUMNS}
 IMPUTE_FEATURE_MEANS_SQL = f"""
 WITH kept AS (
   SELECT event_id, label, {", ".join(f"CASE WHEN {_MISSING[c]} THEN NULL ELSE {c} END AS {c}" for c in RAW_FEATURES)}
@@ -206,9 +206,9 @@ FROM kept, means
 MISSING_VALUE_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column, count(*) AS n_rows,
   count(*) FILTER (WHERE {c} IS NULL) AS n_null,
-  count(*) FILTER (WHERE isnan({c})) AS n_nan,
+  count(*) FILTER (WHERE (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan')) AS n_nan,
   count(*) FILTER (WHERE {c} = -999.0) AS n_sentinel,
-  count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND {c} <> -999.0) AS n_ok
+  count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan') AND {c} <> -999.0) AS n_ok
 FROM ({CURRENT_EVENTS_SQL})"""
     for c in VALUE_COLUMNS
 )
@@ -249,8 +249,8 @@ FROM ({CLEAN_EVENTS_SQL}) WHERE {_SPLIT_DRAW} < 0.8
 
 SCALER_STATISTICS_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS feature, {i} AS position,
-  avg(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS mean,
-  stddev_samp(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS stddev
+  avg(CASE WHEN (isnan({c}::DOUBLE) OR CAST({c}::DOUBLE AS VARCHAR) LIKE '%nan') THEN NULL ELSE {c}::DOUBLE END) AS mean,
+  stddev_samp(CASE WHEN (isnan({c}::DOUBLE) OR CAST({c}::DOUBLE AS VARCHAR) LIKE '%nan') THEN NULL ELSE {c}::DOUBLE END) AS stddev
 FROM ({PHYSICS_FEATURES_SQL}) WHERE {_SPLIT_DRAW} < 0.8"""
     for i, c in enumerate(FEATURES)
 )

@@ -194,6 +194,37 @@ def scale_meta_features_table(spark: SparkSession, data_dir: str, scoring_run: s
     return complete.select("event_id", "label", *[v.alias(c) for c, v in zip(cols, scaler.scaled_columns())])
 
 
+def calibration_by_model_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table: per (scoring_run, model, probability bin) the row count, mean
+    probability and observed signal share.
+
+    Bins are equal-width over [0, 1] (a probability of exactly 1 joins the top bin), so
+    the job is one grouped aggregate with map-side combining; well-calibrated models
+    have mean probability close to the signal share in every bin.
+    """
+    rows = usable_scores(distinct_scores(spark, data_dir), "probability", "label")
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        rows.withColumn("bin", b)
+        .groupBy("scoring_run", "model", "bin")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0)).alias("signal_share"),
+        )
+        .select(
+            "scoring_run",
+            "model",
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("lower"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+            "n",
+            "mean_probability",
+            "signal_share",
+        )
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Stored scores without retried copies.
@@ -215,7 +246,7 @@ def _rank_sum_auc_sql(score: str, where: str, groups: list[str]) -> str:
     return f"""
 WITH s AS (
   SELECT {sel}label, {score} AS score FROM ({DISTINCT_SCORES_SQL})
-  WHERE {where} label IN (0.0, 1.0) AND {score} IS NOT NULL AND NOT isnan({score})
+  WHERE {where} label IN (0.0, 1.0) AND {score} IS NOT NULL AND NOT (isnan({score}) OR CAST({score} AS VARCHAR) LIKE '%nan')
 ), r AS (
   SELECT *, rank() OVER ({by_group} ORDER BY score) + (count(*) OVER ({by_tie}) - 1) / 2.0 AS midrank FROM s
 )
@@ -268,7 +299,7 @@ def _curve_sql(where: str, groups: list[str], with_auc: bool) -> str:
     return f"""
 WITH s AS (
   SELECT {sel}label, probability AS score FROM ({DISTINCT_SCORES_SQL})
-  WHERE {where} label IS NOT NULL AND NOT isnan(label) AND probability IS NOT NULL AND NOT isnan(probability)
+  WHERE {where} label IS NOT NULL AND NOT (isnan(label) OR CAST(label AS VARCHAR) LIKE '%nan') AND probability IS NOT NULL AND NOT (isnan(probability) OR CAST(probability AS VARCHAR) LIKE '%nan')
 ), c AS (
   SELECT {sel}score, count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
   FROM s GROUP BY {sel}score
@@ -298,7 +329,7 @@ ROC_TABLE_SQL = _curve_sql(f"scoring_run = '{DEFAULT_RUN}' AND", ["model"], True
 APPROX_AUC_BINNED_SQL = f"""
 WITH s AS (
   SELECT scoring_run, model, label, probability AS score FROM ({DISTINCT_SCORES_SQL})
-  WHERE label IS NOT NULL AND NOT isnan(label) AND probability IS NOT NULL AND NOT isnan(probability)
+  WHERE label IS NOT NULL AND NOT (isnan(label) OR CAST(label AS VARCHAR) LIKE '%nan') AND probability IS NOT NULL AND NOT (isnan(probability) OR CAST(probability AS VARCHAR) LIKE '%nan')
 ), c AS (
   SELECT scoring_run, model, score, count(*) FILTER (WHERE label = 1.0) AS pos,
     count(*) FILTER (WHERE label = 0.0) AS neg
@@ -328,7 +359,7 @@ SCALE_META_FEATURES_SQL = f"""
 WITH s AS (
   SELECT * FROM ({DISTINCT_SCORES_SQL})
   WHERE scoring_run = '{DEFAULT_RUN}' AND model IN ('random_forest', 'gbt_baseline', 'neural_network')
-    AND label IS NOT NULL AND NOT isnan(label) AND probability IS NOT NULL AND NOT isnan(probability)
+    AND label IS NOT NULL AND NOT (isnan(label) OR CAST(label AS VARCHAR) LIKE '%nan') AND probability IS NOT NULL AND NOT (isnan(probability) OR CAST(probability AS VARCHAR) LIKE '%nan')
 ), w AS (
   SELECT event_id, max(label) AS label,
     max(probability) FILTER (WHERE model = 'random_forest') AS rf,
@@ -343,3 +374,15 @@ SELECT event_id, label,
   CASE WHEN coalesce(s_nn, 0) = 0 THEN 0.0 ELSE nn / s_nn END AS nn_prob
 FROM c, sd
 """
+
+CALIBRATION_BY_MODEL_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({DISTINCT_SCORES_SQL})
+  WHERE label IS NOT NULL AND NOT (isnan(label) OR CAST(label AS VARCHAR) LIKE '%nan') AND probability IS NOT NULL AND NOT (isnan(probability) OR CAST(probability AS VARCHAR) LIKE '%nan')
+)
+SELECT scoring_run, model, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin,
+  least(floor(probability * 10), 9) / 10.0 AS lower, (least(floor(probability * 10), 9) + 1) / 10.0 AS upper,
+  count(*) AS n, avg(probability) AS mean_probability,
+  avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS signal_share
+FROM s GROUP BY ALL
+"""
