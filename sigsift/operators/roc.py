@@ -9,13 +9,15 @@ where ``neg_below(s)`` counts negatives scoring strictly below ``s``. Computing
 running counts needs the scores in order, but one window over a whole model's scores
 would put all of them on one task. Instead:
 
-1. One pass gathers the row count and a quantile sketch of the score column
-   (map-side partial sketches). Only the bucket boundaries reach the driver, and
-   their number is bounded by ``max_buckets``.
-2. Each row gets a bucket from those boundaries (a JVM-side binary search), so a
-   bucket holds about ``rows_per_bucket`` rows whatever the group sizes.
-3. Rows are counted per (group, distinct score); map-side combining absorbs ties, so
-   a heavily repeated score costs one row.
+1. Rows are counted per (group, distinct score) in one pass over the input;
+   map-side combining absorbs ties, so a heavily repeated score costs one row. The
+   counts are checkpointed, so the input is read once.
+2. One pass over the counts gathers their number and a quantile sketch of the
+   scores (map-side partial sketches). Only the bucket boundaries reach the driver,
+   and their number is bounded by ``max_buckets``.
+3. Each distinct score gets a bucket from those boundaries (a JVM-side binary
+   search), so a bucket holds about ``rows_per_bucket`` distinct scores whatever
+   the group sizes.
 4. Running counts are computed by a window within each (group, bucket), and bucket
    offsets by a window over the small per-bucket totals table. Joining the two
    gives, for every distinct score, the exact counts of positives and negatives
@@ -28,6 +30,7 @@ evaluator) is a projection or a grouped aggregate over those points.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -35,6 +38,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sigsift.session import materialize
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 
@@ -46,7 +51,7 @@ def usable_scores(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _bucket_splits(base: DataFrame, rows_per_bucket: int, max_buckets: int) -> list[float] | None:
-    """Score boundaries giving buckets of about ``rows_per_bucket`` rows, or None for one bucket.
+    """Score boundaries giving buckets of about ``rows_per_bucket`` rows of ``base``, or None.
 
     A single aggregate returns the row count and a fixed grid of approximate
     quantiles; the grid is thinned to the bucket count the row count calls for.
@@ -84,16 +89,19 @@ def score_ranks(
     """
     by = list(by)
     base = df.select(*[F.col(c) for c in by], F.col(score).cast("double").alias("score"), F.col(label).alias("__y"))
-    splits = _bucket_splits(base, rows_per_bucket, max_buckets)
-    if splits and len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(base)
-    else:
-        bucketed = base.withColumn("bucket", F.lit(0.0))
-
-    counts = bucketed.groupBy(*by, "bucket", "score").agg(
-        F.count_if(F.col("__y") == 1.0).alias("pos"),
-        F.count_if(F.col("__y") == 0.0).alias("neg"),
+    # One pass over the input: positives and negatives per (group, distinct score),
+    # written to the checkpoint folder so every later step reads this smaller table.
+    counts = materialize(
+        base.groupBy(*by, "score").agg(
+            F.count_if(F.col("__y") == 1.0).alias("pos"),
+            F.count_if(F.col("__y") == 0.0).alias("neg"),
+        )
     )
+    # Few rows still go through the bucketizer (all finite scores in one bucket), so
+    # the offsets join below stays an equi-join on a computed key.
+    splits = _bucket_splits(counts, rows_per_bucket, max_buckets) or [-math.inf, sys.float_info.max, math.inf]
+    counts = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(counts)
+
     running = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = counts.select(
         *by,
