@@ -118,7 +118,12 @@ def batch_score_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_frame(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
-    """A fitted tree ensemble's importances paired with feature names and positions."""
+    """A fitted tree ensemble's importances paired with feature names and positions.
+
+    Accepts the bare model or a fitted pipeline ending in one.
+    """
+    if hasattr(model, "stages"):
+        model = model.stages[-1]
     weights = model.featureImportances.toArray()
     rows = [(name, i, float(weights[i])) for i, name in enumerate(names)]
     return spark.createDataFrame(rows, "feature string, position int, importance double")
