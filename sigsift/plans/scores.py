@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sigsift.operators.roc import (
-    auc,
-    binned_auc,
-    roc_curve,
-    roc_table,
-    score_ranks,
-    auc_from_ranks,
-    usable_scores,
-)
+from sigsift.operators.roc import auc, binned_auc, roc_curve, roc_table, usable_scores
 from sigsift.operators.scale import fit_standardizer
 from sigsift.session import job_dir
 from sigsift.sources.events import read_model_scores

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sigsift.layout import EVENT_ID, FEATURES, LABEL
-from sigsift.operators.models import PRESETS, fit, score
+from sigsift.layout import EVENT_ID, LABEL
+from sigsift.operators.models import fit, score
 from sigsift.operators.roc import auc, roc_table
 from sigsift.operators.stacking import DEFAULT_BASES, StackingClassifier, StackingModel, meta_feature_frame
 from sigsift.plans.prepare import PreparedEvents, prepare_events
