@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from sigsift.layout import EVENT_ID, VERSION
 
 
+_FIXED_WIDTH = {"double", "float", "bigint", "int", "smallint", "tinyint", "boolean", "timestamp", "date"}
+
+
 def current_events(
     df: DataFrame,
     columns: list[str] | None = None,
@@ -22,7 +25,8 @@ def current_events(
 ) -> DataFrame:
     """One row per key: the requested columns of the highest-version row.
 
-    Built as a single grouped ``max`` over a struct led by the version, so Spark
+    Built as a single grouped aggregate (per-column ``max_by`` of the version for
+    fixed-width columns, else ``max`` over a struct led by the version), so Spark
     combines copies map-side before the shuffle; a key holding a large share of all
     rows is reduced on every input partition instead of landing on one task. Only
     ``columns`` travel through the shuffle.
@@ -37,9 +41,16 @@ def current_events(
     if version is None:
         return df.select(*keys, *wanted).dropDuplicates(keys)
     carried = [c for c in wanted if c != version]
+    keep = version in wanted or keep_version
+    types = dict(df.dtypes)
+    if all(types[c] in _FIXED_WIDTH for c in carried):
+        # Fixed-width columns: one max_by per column keeps the aggregation hash-based,
+        # so copies are combined map-side without sorting the input.
+        values = [F.max_by(F.col(c), F.col(version)).alias(c) for c in carried]
+        out = df.groupBy(*keys).agg(F.max(version).alias(version), *values)
+        return out.select(*keys, *[c for c in ([version] if keep and version not in wanted else []) + wanted])
     latest = F.max(F.struct(F.col(version).alias("__version"), *[F.col(c) for c in carried]))
     out = df.groupBy(*keys).agg(latest.alias("__row"))
-    keep = version in wanted or keep_version
     fields = [F.col(k) for k in keys] + [
         F.col("__row.__version").alias(version) if c == version else F.col(f"__row.{c}").alias(c)
         for c in ([version] if keep and version not in wanted else []) + wanted

@@ -85,4 +85,14 @@ def test_current_events_takes_highest_version_and_collapses_copies(spark):
 def test_current_events_plan_combines_map_side(spark):
     df = spark.createDataFrame([(1, 1, 0.1)], "event_id long, reco_version int, x double")
     plan = current_events(df)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan
+    assert "partial_max" in plan and "Exchange" in plan
+
+
+def test_current_events_numeric_path_keeps_nulls_of_the_latest_version(spark):
+    rows = [(1, 1, 5.0, 1.0), (1, 2, None, float("nan")), (1, 2, None, float("nan")), (2, 1, 3.0, None)]
+    df = spark.createDataFrame(rows, "event_id long, reco_version int, x double, y double")
+    out = {r["event_id"]: (r["reco_version"], r["x"], r["y"]) for r in current_events(df).collect()}
+    assert out[1][0] == 2 and out[1][1] is None and math.isnan(out[1][2])
+    assert out[2] == (1, 3.0, None)
+    plan = current_events(df)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
