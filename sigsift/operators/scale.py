@@ -111,6 +111,26 @@ def fit_standardizer(
     return Standardizer(tuple(cols), means, stds, center)
 
 
+def fit_standardizer_array(
+    train: DataFrame, array_col: str, cols: list[str], center: bool = True
+) -> Standardizer:
+    """Fit means and sample deviations of the elements of an ``array<double>`` column.
+
+    The array is unpivoted with ``posexplode`` and aggregated by position, NaN left
+    out: each map task emits one partial row per feature, so the shuffle is bounded
+    by the feature count and the generated code stays small. ``cols`` names the
+    positions. Use it on a materialised frame: over a long derivation chain the
+    optimiser inlines every element into the generator.
+    """
+    long = train.select(F.posexplode(F.col(array_col)).alias("position", "value"))
+    present = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    stats = present.groupBy("position").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
+    found = {r["position"]: (r["m"], r["s"]) for r in stats.collect()}
+    means = tuple(found.get(i, (None, None))[0] for i in range(len(cols)))
+    stds = tuple(found.get(i, (None, None))[1] for i in range(len(cols)))
+    return Standardizer(tuple(cols), means, stds, center)
+
+
 def save_standardizer(spark, standardizer: Standardizer, path: str) -> str:
     """Write the fitted statistics as a small Parquet table (one row per feature)."""
     rows = [

@@ -1,7 +1,7 @@
 """Shared preparation of delivered events for modelling.
 
 current events -> default cleaning -> physics features -> keyed 80/20 split ->
-standardisation fitted on train rows only.
+checkpoint -> standardisation fitted on train rows only.
 
 Every step is a deterministic function of the stored rows (the split is a hash of
 event_id), so lost partitions are recomputed identically and a rerun reproduces the
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sigsift.layout import EVENT_ID, FEATURES, LABEL, VALUE_COLUMNS
 from sigsift.operators.clean import clean
 from sigsift.operators.features import add_physics_features
-from sigsift.operators.scale import Standardizer, fit_standardizer
+from sigsift.operators.scale import Standardizer, fit_standardizer_array
+from sigsift.session import materialize
 from sigsift.operators.split import keyed_split
 from sigsift.operators.versions import current_events
 
@@ -72,11 +73,17 @@ class PreparedEvents:
 
 
 def prepare_events(events: DataFrame, cols: list[str] | None = None) -> PreparedEvents:
-    """Run the shared preparation over delivered event records."""
+    """Run the shared preparation over delivered event records.
+
+    The featured and split rows are written once to the shared checkpoint folder;
+    the statistics and the scaled table both read that copy, so the input is
+    deduplicated and cleaned once, and later stages never recompute it.
+    """
     cols = list(cols or FEATURES)
     featured = keyed_split(featured_events(events))
-    standardizer = fit_standardizer(featured.filter(F.col("split") == "train"), cols)
-    table = standardizer.transform(
-        featured.withColumn("features", F.array(*[F.col(c).cast("double") for c in cols]))
-    ).select(EVENT_ID, "split", LABEL, "features", "scaled")
+    base = materialize(
+        featured.select(EVENT_ID, "split", LABEL, F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+    )
+    standardizer = fit_standardizer_array(base.filter(F.col("split") == "train"), "features", cols)
+    table = standardizer.transform(base, "scaled", source="features")
     return PreparedEvents(table, standardizer)

@@ -9,6 +9,7 @@ that have none, so a cluster job never writes to a machine-local path.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +52,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage: later stages (and retries after a lost executor) read the
-    written partitions instead of recomputing model scoring or preparation.
+    written files instead of recomputing model scoring or preparation, and the
+    optimiser starts again from a plain scan. Each call writes a new folder.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_concurrently(fn, items, max_workers: int | None = None) -> list:
