@@ -53,12 +53,12 @@ def upsert_latest(
     key: str | list[str] = "event_id",
     version: str | None = "reco_version",
     buckets: int = DEFAULT_BUCKETS,
-) -> int:
+) -> list[int]:
     """Merge ``updates`` into the table at ``path``, keeping the highest version per key.
 
     ``key`` is a column or a list of columns. Without a version, rows equal in the
     key are copies and the merge only adds keys not yet present. Returns the number
-    of buckets rewritten. ``updates`` must carry every column of the table (the
+    ids of the buckets rewritten. ``updates`` must carry every column of the table (the
     bucket column excepted).
     """
     spark = updates.sparkSession
@@ -66,19 +66,29 @@ def upsert_latest(
     incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
-        return 0
+        return []
     schema = incoming.schema
     existing = read_target(spark, path, schema).filter(F.col(BUCKET).isin(touched))
     combined = existing.select(*columns).unionByName(updates.select(*columns))
     merged = current_events(combined, columns, key=key, version=version)
-    merged = materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)))
+    merged = materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)), "merge")
+    rewrite_buckets(merged, path)
+    return sorted(touched)
+
+
+def rewrite_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets of ``path`` present in ``rows`` (which carry the bucket column)."""
     (
-        merged.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    return len(touched)
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets (partition pruning reads only those folders)."""
+    return spark.read.parquet(path).filter(F.col(BUCKET).isin(buckets))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

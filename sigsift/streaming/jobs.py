@@ -18,9 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.layout import DERIVED_FEATURES, EVENT_ID, FEATURES, LABEL, VALUE_COLUMNS, VERSION
-from sigsift.operators.clean import drop_sentinel, fill_constant, holds_sentinel
+from sigsift.operators.clean import fill_constant, holds_sentinel
 from sigsift.operators.features import add_physics_features
-from sigsift.operators.merge import input_tag, path_exists, read_latest, upsert_latest
+from sigsift.operators.merge import (
+    BUCKET,
+    input_tag,
+    path_exists,
+    read_buckets,
+    read_latest,
+    rewrite_buckets,
+    upsert_latest,
+)
 from sigsift.operators.models import fit, load_fitted, save_fitted, score
 from sigsift.operators.scale import load_standardizer, save_standardizer
 from sigsift.operators.split import keyed_split
@@ -52,29 +60,43 @@ def stream_ingest_event_lines(
     return read_latest(spark, target.events).select(*LINE_KEY, *VALUE_COLUMNS)
 
 
-def prepared_view(current: DataFrame) -> DataFrame:
-    """Cleaned, featured and split view of a current-events table.
+def prepared_rows(current: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Cleaned, featured and split rows of a current-events table, with ``kept``.
 
-    Events whose current version holds the sentinel are left out, so a newer dirty
-    version removes the event.
+    ``kept`` is false for an event whose current version holds the sentinel: default
+    cleaning drops it, so a newer dirty version removes the event from the view.
     """
-    values = current.select(EVENT_ID, VERSION, *VALUE_COLUMNS)
-    cleaned = drop_sentinel(fill_constant(values))
-    return keyed_split(add_physics_features(cleaned)).select(*PREPARED_COLUMNS)
+    extra = extra or []
+    values = fill_constant(current.select(EVENT_ID, VERSION, *VALUE_COLUMNS, *extra))
+    flagged = values.withColumn("kept", ~holds_sentinel())
+    return keyed_split(add_physics_features(flagged)).select(*PREPARED_COLUMNS, "kept", *extra)
+
+
+def prepared_view(current: DataFrame) -> DataFrame:
+    """Cleaned, featured and split view of a current-events table (kept events only)."""
+    return prepared_rows(current).filter(F.col("kept")).select(*PREPARED_COLUMNS)
 
 
 def stream_prepare_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the current-events table up to date from arriving records; return its prepared view."""
+    """Keep a prepared event table up to date from arriving records; return its kept rows.
+
+    Each micro-batch is merged into the current-events table (highest version per
+    event_id); the buckets it touched are then re-prepared and replace the same
+    buckets of the prepared table, so that table is updated in place by event_id.
+    """
     root = _root(spark, data_dir, output_dir, "stream_prepare_events")
-    current_path = f"{root}/current"
+    current_path, prepared_path = f"{root}/current", f"{root}/prepared"
 
     def merge(batch: DataFrame, _id: int) -> None:
-        upsert_latest(batch.select(EVENT_ID, VERSION, *VALUE_COLUMNS), current_path)
+        touched = upsert_latest(batch.select(EVENT_ID, VERSION, *VALUE_COLUMNS), current_path)
+        if touched:
+            rows = prepared_rows(read_buckets(spark, current_path, touched), extra=[BUCKET])
+            rewrite_buckets(rows, prepared_path)
 
     run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), merge, f"{root}/_progress")
-    return prepared_view(read_latest(spark, current_path))
+    return read_latest(spark, prepared_path).filter(F.col("kept")).select(*PREPARED_COLUMNS)
 
 
 def stored_baseline(spark: SparkSession, data_dir: str, store: str | None = None):

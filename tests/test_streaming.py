@@ -65,3 +65,39 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch_dir):
     got_a = sorted(tuple(r) for r in read_latest(spark, a).select("event_id", "reco_version", "x").collect())
     got_b = sorted(tuple(r) for r in read_latest(spark, b).select("event_id", "reco_version", "x").collect())
     assert got_a == got_b == [(1, 2, 0.2), (2, 1, 0.3), (3, 2, 0.4)]
+
+
+def _event_file(path: str, rows: list[tuple[int, int, float]]):
+    """Write made-up event records (event_id, reco_version, f5) as one Parquet file."""
+    import datetime
+
+    import pyarrow as pa
+
+    from sigsift.layout import VALUE_COLUMNS
+
+    t = datetime.datetime(2026, 5, 1, 12, 0, 0)
+    cols = {
+        "event_id": pa.array([r[0] for r in rows], pa.int64()),
+        "run_number": pa.array([1] * len(rows), pa.int64()),
+        "lumi_block": pa.array([1] * len(rows), pa.int32()),
+        "recorded_at": pa.array([t] * len(rows), pa.timestamp("us")),
+        "ingested_at": pa.array([t] * len(rows), pa.timestamp("us")),
+        "reco_version": pa.array([r[1] for r in rows], pa.int32()),
+        "source_file": pa.array(["made-up.csv"] * len(rows), pa.string()),
+    }
+    for c in VALUE_COLUMNS:
+        cols[c] = pa.array([r[2] if c == "f5" else 1.0 for r in rows], pa.float64())
+    pq.write_table(pa.table(cols), path)
+
+
+def test_stream_prepare_applies_newer_versions_and_removals(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "events")
+    out = os.path.join(scratch_dir, "prepared")
+    os.makedirs(landing)
+    _event_file(os.path.join(landing, "collision_events-1.parquet"), [(1, 1, 0.5), (2, 1, 0.5), (3, 2, 0.7)])
+    jobs.stream_prepare_events(spark, landing, out)
+    # Later: event 1 gets a dirty version 2, event 2 a clean version 2, event 3 an older
+    # version 1 and event 2's first version arrives again.
+    _event_file(os.path.join(landing, "collision_events-2.parquet"), [(1, 2, -999.0), (2, 2, 0.9), (3, 1, 0.1), (2, 1, 0.5)])
+    result = {r.event_id: (r.reco_version, r.f5) for r in jobs.stream_prepare_events(spark, landing, out).collect()}
+    assert result == {2: (2, 0.9), 3: (2, 0.7)}
