@@ -161,7 +161,37 @@ def standardize_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_events(_events(spark, data_dir)).table.select(EVENT_ID, "split", "scaled")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- delivery monitoring
+
+
+def late_arrivals_by_run_table(spark: SparkSession, data_dir: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Per detector run: delivered records, distinct events, late and reprocessed records.
+
+    Repeated rows count once. A record is late when it landed more than
+    ``late_after_hours`` after the collision was recorded. One grouped aggregate on
+    run_number with map-side combining, so a run holding a large share of all
+    records is reduced on every input partition; the distinct-event count is
+    computed by Spark's two-level distinct aggregation, keyed by (run, event).
+    """
+    records = _events(spark, data_dir).select(
+        "run_number", EVENT_ID, "reco_version", "recorded_at", "ingested_at"
+    ).dropDuplicates([EVENT_ID, "reco_version"])
+    delay_hours = (F.unix_micros("ingested_at") - F.unix_micros("recorded_at")) / F.lit(3.6e9)
+    return (
+        records.groupBy("run_number")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.countDistinct(EVENT_ID).alias("n_events"),
+            F.count_if(delay_hours > F.lit(late_after_hours)).alias("n_late"),
+            F.count_if(F.col("reco_version") > 1).alias("n_reprocessed"),
+            F.max(delay_hours).alias("max_delay_hours"),
+        )
+        .withColumn("late_share", F.col("n_late") / F.col("n_records"))
+        .select("run_number", "n_records", "n_events", "n_late", "late_share", "n_reprocessed", "max_delay_hours")
+    )
+
+
+# ---------------------------------------------------------------- result SQL
 
 _VALUES = ", ".join(VALUE_COLUMNS)
 _FILLED = ", ".join(f"coalesce(CASE WHEN (isnan({c}) OR CAST({c} AS VARCHAR) LIKE '%nan') THEN 0.0 ELSE {c} END, 0.0) AS {c}" for c in VALUE_COLUMNS)
@@ -254,3 +284,17 @@ SCALER_STATISTICS_SQL = " UNION ALL ".join(
 FROM ({PHYSICS_FEATURES_SQL}) WHERE {_SPLIT_DRAW} < 0.8"""
     for i, c in enumerate(FEATURES)
 )
+
+LATE_ARRIVALS_BY_RUN_SQL = """
+WITH r AS (
+  SELECT DISTINCT run_number, event_id, reco_version, recorded_at, ingested_at FROM collision_events
+), d AS (
+  SELECT *, (epoch_us(ingested_at) - epoch_us(recorded_at)) / 3.6e9 AS delay_hours FROM r
+)
+SELECT run_number, count(*) AS n_records, count(DISTINCT event_id) AS n_events,
+  count(*) FILTER (WHERE delay_hours > 24.0) AS n_late,
+  count(*) FILTER (WHERE delay_hours > 24.0) / count(*) AS late_share,
+  count(*) FILTER (WHERE reco_version > 1) AS n_reprocessed,
+  max(delay_hours) AS max_delay_hours
+FROM d GROUP BY run_number
+"""

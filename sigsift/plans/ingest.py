@@ -95,7 +95,7 @@ def upsert_event_versions(spark: SparkSession, data_dir: str, output_dir: str |
     return read_latest(spark, path).select(*events.columns)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _TRIM_SQL = "regexp_replace({x}, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g')"
 _NUMBER_SQL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"

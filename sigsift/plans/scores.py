@@ -217,7 +217,7 @@ def calibration_by_model_table(spark: SparkSession, data_dir: str, bins: int = 1
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 # Stored scores without retried copies.
 DISTINCT_SCORES_SQL = "SELECT DISTINCT * FROM model_scores"

@@ -154,7 +154,7 @@ def stream_score_events(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 def _prepared_sql() -> str:
     from sigsift.plans.events import _DERIVED, _FILLED, _HAS_SENTINEL, _SPLIT_DRAW

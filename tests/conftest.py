@@ -70,5 +70,20 @@ def normalise(value, places: int = 6):
     return value
 
 
-def rows_of(records, places: int = 6) -> list:
-    return sorted((tuple(normalise(v, places) for v in r) for r in records), key=repr)
+def rows_of(records, places: int = 4) -> list:
+    """Rows as comparable tuples, ordered by their values rounded to ``places``."""
+    return sorted((tuple(normalise(v, 12) for v in r) for r in records), key=lambda t: repr(tuple(normalise(v, places) for v in t)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected) -> bool:
+    """Whether two row sets agree, floats within a relative 1e-9."""
+    a, b = rows_of(got), rows_of(expected)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))

@@ -14,7 +14,7 @@ from sigsift.operators.clean import (
 from sigsift.operators.versions import current_events
 
 SCHEMA = "id int, label double, x double"
-# One feature column through each policy: NULL, NaN, the sentinel and an ordinary value.
+# Made-up rows: one feature column through each policy (NULL, NaN, the sentinel, an ordinary value).
 ROWS = [(1, 1.0, None), (2, 0.0, float("nan")), (3, 1.0, -999.0), (4, 0.0, 2.0)]
 
 

@@ -9,6 +9,7 @@ from sigsift.plans.ingest import IngestTarget, ingest_lines
 from sigsift.sources.events import read_events_csv
 from sigsift.sources.lines import parse_lines, split_lines
 
+# A made-up well-formed event line: label 1 and 28 feature values.
 GOOD = ",".join(["1"] + ["0.5"] * 28)
 
 

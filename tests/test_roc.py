@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sigsift.operators.roc import auc, binned_auc, roc_curve, roc_table
 
-# (label, score) rows with a tie across classes and a tie within a class.
+# Made-up (label, score) rows with a tie across classes and a tie within a class.
 EXAMPLE = [(1.0, 0.9), (1.0, 0.8), (0.0, 0.8), (1.0, 0.6), (0.0, 0.4), (0.0, 0.4)]
 
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from conftest import same_rows
 from sigsift.operators.merge import read_latest, upsert_latest
 from sigsift.plans import ingest
 from sigsift.streaming import jobs
@@ -32,14 +32,14 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, sf001, scratch_
     _deliver(src, "event_lines", landing, 4, 0, 1, tag="-again")
     result = jobs.stream_ingest_event_lines(spark, landing, out, max_files_per_trigger=1)
     batch = ingest.ingest_event_files(spark, sf001, os.path.join(scratch_dir, "batch"))
-    assert rows_of(result.collect()) == rows_of(batch.collect())
+    assert same_rows(result.collect(), batch.collect())
 
 
 def test_stream_prepare_and_score_match_batch(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "prep")
     first = jobs.stream_prepare_events(spark, sf001, out)
     again = jobs.stream_prepare_events(spark, sf001, out)
-    assert rows_of(first.collect()) == rows_of(again.collect())
+    assert same_rows(first.collect(), again.collect())
     scored = jobs.stream_score_events(spark, sf001, os.path.join(scratch_dir, "score"))
     assert scored.count() == first.count()
     model, standardizer = jobs.stored_baseline(spark, sf001)
