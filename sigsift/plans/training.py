@@ -23,7 +23,7 @@ from sigsift.plans.prepare import PreparedEvents, prepare_events
 from sigsift.plans.scores import rank_models
 from sigsift.session import job_dir, materialize, run_concurrently
 from sigsift.sources.events import read_collision_events
-from sigsift.sources.results import read_csv_report, write_csv
+from sigsift.sources.results import read_csv_report, results_table, write_csv
 
 STACKING = "stacking_ensemble"
 ENSEMBLE_SUITE = ("gbt_baseline", "random_forest", STACKING)
@@ -242,8 +242,7 @@ def six_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | N
     """Prepare once, train all six models, rank them by held-out AUC and write the leaderboard."""
     prep = prepared(spark, data_dir)
     areas = compare_models(prep, ALL_MODELS).collect()
-    rows = [(r["model"], TAGS[r["model"]], r["auc"]) for r in areas]
-    board = rank_models(spark.createDataFrame(rows, "model string, tag string, auc double"))
+    board = rank_models(results_table(spark, [(r["model"], r["auc"], TAGS[r["model"]]) for r in areas]))
     path = output_dir or job_dir(spark, "six_model_comparison")
     write_csv(board.select("model", "tag", "auc", "rank").orderBy("rank"), path, single_file=True)
     prep.unpersist()
