@@ -22,7 +22,7 @@ from sigsift.operators.clean import clean
 from sigsift.operators.features import add_physics_features
 from sigsift.operators.scale import Standardizer, fit_standardizer_array
 from sigsift.session import materialize
-from sigsift.operators.split import keyed_split
+from sigsift.operators.split import keyed_split, random_split
 from sigsift.operators.versions import current_events
 
 
@@ -78,12 +78,21 @@ def prepare_events(events: DataFrame, cols: list[str] | None = None) -> Prepared
     The featured and split rows are written once to the shared checkpoint folder;
     the statistics and the scaled table both read that copy, so the input is
     deduplicated and cleaned once, and later stages never recompute it.
+
+    Input without an event_id (a plain headerless event file read with
+    ``read_events_csv``) has no versions to resolve: its rows are cleaned as they
+    are, numbered when written, and split by a seeded draw of that number (80/20,
+    seed 42), so the split is fixed once the rows are written.
     """
     cols = list(cols or FEATURES)
-    featured = keyed_split(featured_events(events))
-    base = materialize(
-        featured.select(EVENT_ID, "split", LABEL, F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
-    )
+    features = F.array(*[F.col(c).cast("double") for c in cols]).alias("features")
+    if EVENT_ID not in events.columns:
+        featured = add_physics_features(clean(events.select(*VALUE_COLUMNS)))
+        numbered = materialize(featured.select(F.monotonically_increasing_id().alias(EVENT_ID), LABEL, features))
+        base = random_split(numbered, seed=42, key=EVENT_ID).select(EVENT_ID, "split", LABEL, "features")
+    else:
+        featured = keyed_split(featured_events(events))
+        base = materialize(featured.select(EVENT_ID, "split", LABEL, features))
     standardizer = fit_standardizer_array(base.filter(F.col("split") == "train"), "features", cols)
     table = standardizer.transform(base, "scaled", source="features")
     return PreparedEvents(table, standardizer)

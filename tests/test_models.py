@@ -95,3 +95,21 @@ def test_fit_logistic_coefficients_shape(spark, sf001):
     assert len(coefs) == 33
     assert {r.term for r in coefs} == {"intercept", *FEATURES}
     assert sorted(r.position for r in coefs) == list(range(-1, 32))
+
+
+def test_keyless_event_file_runs_the_whole_workflow(spark, sf001, scratch_dir):
+    # A headerless event file without keys, as raw event files arrive.
+    from sigsift.layout import VALUE_COLUMNS
+    from sigsift.sources.events import read_events_csv
+
+    path = f"{scratch_dir}/events_csv"
+    read_collision_events(spark, sf001).select(*VALUE_COLUMNS).write.csv(path)
+    raw = read_events_csv(spark, path)
+    prep = prepare_events(raw).persist()
+    n = prep.table.count()
+    assert n == raw.count() - raw.filter(" OR ".join(f"{c} = -999.0" for c in VALUE_COLUMNS)).count()
+    assert prep.table.select("event_id").distinct().count() == n
+    model = fit(prep.train(), "gbt_baseline")
+    scored = score(model, prep.test(), keep=["label"])
+    assert auc(scored, "probability", "label").first().auc > 0.65
+    prep.unpersist()
