@@ -215,38 +215,52 @@ def trained_models_roc_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("model", "auc", "threshold", "tpr", "fpr")
 
 
-def _suite(
-    spark: SparkSession, data_dir: str, output_dir: str | None, models: Sequence[str], name: str
-) -> DataFrame:
-    prep = prepared(spark, data_dir)
-    areas = compare_models(prep, models).collect()
-    by_model = {r["model"]: r["auc"] for r in areas}
+SUITES = {"ensemble": ENSEMBLE_SUITE, "advanced": ADVANCED_SUITE, "all": ALL_MODELS}
+
+
+def compare(events: DataFrame, suite: str = "all", output_dir: str | None = None) -> DataFrame:
+    """Prepare delivered events once, fit a suite of models and report held-out AUC.
+
+    ``suite`` is ``ensemble`` (baseline GBT, random forest, stacking), ``advanced``
+    (neural network, weighted GBT, tuned GBT) or ``all`` (the six, ranked, with their
+    suite tag). The table is written as one CSV file with a header under
+    ``output_dir`` (replacing earlier output) and returned as read back. Works on any
+    event frame, keyed event records or a plain event file.
+    """
+    spark = events.sparkSession
+    models = SUITES[suite]
+    prep = prepare_events(events).persist()
+    try:
+        by_model = {r["model"]: r["auc"] for r in compare_models(prep, models).collect()}
+    finally:
+        prep.unpersist()
+    path = output_dir or job_dir(spark, f"{suite}_model_suite")
+    if suite == "all":
+        rows = [(m, by_model.get(m), TAGS[m]) for m in models]
+        board = rank_models(results_table(spark, rows)).select("model", "tag", "auc", "rank").orderBy("rank")
+        write_csv(board, path, single_file=True)
+        return read_csv_report(spark, path, "model STRING, tag STRING, auc DOUBLE, rank INT")
     result = spark.createDataFrame([(m, by_model.get(m)) for m in models], "model string, auc double")
-    path = output_dir or job_dir(spark, name)
     write_csv(result, path, single_file=True)
-    prep.unpersist()
     return read_csv_report(spark, path, "model STRING, auc DOUBLE")
 
 
 def ensemble_model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tree suite: baseline GBT, random forest and stacking; held-out AUC written as CSV."""
-    return _suite(spark, data_dir, output_dir, ENSEMBLE_SUITE, "ensemble_model_suite")
+    path = output_dir or job_dir(spark, "ensemble_model_suite")
+    return compare(read_collision_events(spark, data_dir), "ensemble", path)
 
 
 def advanced_model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Advanced suite: neural network, weighted GBT and tuned GBT; held-out AUC written as CSV."""
-    return _suite(spark, data_dir, output_dir, ADVANCED_SUITE, "advanced_model_suite")
+    path = output_dir or job_dir(spark, "advanced_model_suite")
+    return compare(read_collision_events(spark, data_dir), "advanced", path)
 
 
 def six_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare once, train all six models, rank them by held-out AUC and write the leaderboard."""
-    prep = prepared(spark, data_dir)
-    areas = compare_models(prep, ALL_MODELS).collect()
-    board = rank_models(results_table(spark, [(r["model"], r["auc"], TAGS[r["model"]]) for r in areas]))
     path = output_dir or job_dir(spark, "six_model_comparison")
-    write_csv(board.select("model", "tag", "auc", "rank").orderBy("rank"), path, single_file=True)
-    prep.unpersist()
-    return read_csv_report(spark, path, "model STRING, tag STRING, auc DOUBLE, rank INT")
+    return compare(read_collision_events(spark, data_dir), "all", path)
 
 
 def baseline_gbt_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
