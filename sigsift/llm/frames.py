@@ -30,3 +30,11 @@ def text_of(column: str | Column) -> Column:
 def crc32_mod(column: str, divisor: int) -> Column:
     """crc32 of the column's text form modulo ``divisor``: a split that survives reruns."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` (narrow) rows, else as it is.
+
+    Counts the rows, so ``df`` should be a table that is already written.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -29,7 +29,7 @@ def test_verdicts_agree_with_labels(spark, data_root):
 
 
 def test_odd_rows(spark):
-    good = " ".join(f"word{i} of plain text" for i in range(40))
+    good = " ".join(f"word{i} and item{i}" for i in range(40))
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, good, "c"), (3, good, "c"), (None, good, "d")], "doc_id long, text string, measured string")
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
