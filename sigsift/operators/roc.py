@@ -81,26 +81,34 @@ def score_ranks(
 ) -> DataFrame:
     """Per group and distinct score: counts at, and strictly below, that score.
 
-    Input rows must have non-NULL, non-NaN score and label (see ``usable_scores``);
-    label 1.0 is positive and 0.0 negative, other labels are ignored. Output columns:
+    Rows with a NULL or NaN score or label don't count; label 1.0 is positive and 0.0
+    negative, other labels are ignored. Each group also has one row with a NULL score and
+    no counts, so that groups without any usable row stay in the result. Output columns:
     the ``by`` columns, ``score``, ``pos``, ``neg``, ``pos_below``, ``neg_below``,
     ``rank_below`` (distinct scores below in the group), and group totals ``P``,
     ``N`` and ``D`` (distinct scores). The ``by`` columns must not be NULL.
     """
     by = list(by)
-    base = df.select(*[F.col(c) for c in by], F.col(score).cast("double").alias("score"), F.col(label).alias("__y"))
+    s, y = F.col(score).cast("double"), F.col(label)
+    usable = s.isNotNull() & ~F.isnan(s) & y.isNotNull() & ~F.isnan(y)
+    base = df.select(*[F.col(c) for c in by], F.when(usable, s).alias("score"), F.when(usable, y).alias("__y"))
     # One pass over the input: positives and negatives per (group, distinct score),
     # written to the checkpoint folder so every later step reads this smaller table.
-    counts = materialize(
+    written = materialize(
         base.groupBy(*by, "score").agg(
             F.count_if(F.col("__y") == 1.0).alias("pos"),
             F.count_if(F.col("__y") == 0.0).alias("neg"),
         )
     )
+    counts = written.filter(F.col("score").isNotNull())
+    groups = written.select(*by).distinct() if by else df.sparkSession.range(1).select()
     # Few rows still go through the bucketizer (all finite scores in one bucket), so
     # the offsets join below stays an equi-join on a computed key.
     splits = _bucket_splits(counts, rows_per_bucket, max_buckets) or [-math.inf, sys.float_info.max, math.inf]
     counts = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(counts)
+    no_score, none = F.lit(None).cast("double").alias("score"), F.lit(0).cast("long")
+    marks = groups.select(*by, no_score, none.alias("pos"), none.alias("neg"), F.lit(-1.0).alias("bucket"))
+    counts = counts.unionByName(marks)
 
     running = Window.partitionBy(*by, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = counts.select(
@@ -115,7 +123,7 @@ def score_ranks(
     )
 
     totals = counts.groupBy(*by, "bucket").agg(
-        F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count(F.lit(1)).alias("b_n")
+        F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count("score").alias("b_n")
     )
     lower = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
@@ -180,7 +188,7 @@ def auc(
     Rows with a NULL or NaN score or label are left out. One row per group present
     (one row in all for no groups), with ``n_pos``, ``n_neg`` and ``auc``.
     """
-    points = score_ranks(usable_scores(df, score, label), score, label, by, **bucketing)
+    points = score_ranks(df, score, label, by, **bucketing)
     return auc_from_ranks(points, by)
 
 
@@ -193,7 +201,7 @@ def curve_from_ranks(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     tp = F.col("P") - F.col("pos_below")
     fp = F.col("N") - F.col("neg_below")
-    at_scores = points.select(
+    at_scores = points.filter(F.col("score").isNotNull()).select(
         *by,
         F.col("score").alias("threshold"),
         tp.alias("tp"),
@@ -201,8 +209,7 @@ def curve_from_ranks(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         _rate(tp, F.col("P")).alias("tpr"),
         _rate(fp, F.col("N")).alias("fpr"),
     )
-    # The origin: one row per group, from the lowest distinct score (rank 0).
-    origin = points.filter(F.col("rank_below") == 0).select(
+    origin = points.filter(F.col("score").isNull()).select(
         *by,
         F.lit(None).cast("double").alias("threshold"),
         F.lit(0).cast("long").alias("tp"),
@@ -221,7 +228,7 @@ def roc_curve(
     **bucketing,
 ) -> DataFrame:
     """Exact ROC curve per group (see ``curve_from_ranks``)."""
-    points = score_ranks(usable_scores(df, score, label), score, label, by, **bucketing)
+    points = score_ranks(df, score, label, by, **bucketing)
     return curve_from_ranks(points, by)
 
 
@@ -237,7 +244,7 @@ def roc_table(
     The per-group areas are a small aggregate joined back on the group columns.
     """
     by = list(by)
-    points = score_ranks(usable_scores(df, score, label), score, label, by, **bucketing)
+    points = score_ranks(df, score, label, by, **bucketing)
     areas = auc_from_ranks(points, by).select(*by, "auc")
     return curve_from_ranks(points, by).join(areas, by).select(*by, "auc", "threshold", "tp", "fp", "tpr", "fpr")
 
@@ -255,14 +262,15 @@ def binned_auc_from_ranks(points: DataFrame, by: Sequence[str] = (), num_bins: i
     grouping = F.floor(F.col("D") / F.lit(num_bins))
     desc_rank = F.col("D") - F.lit(1) - F.col("rank_below")
     step = F.greatest(grouping, F.lit(1))
-    keep = (grouping < 2) | (F.pmod(desc_rank, step) == step - 1) | (F.col("rank_below") == 0)
+    start = F.col("score").isNull()  # the origin, which every group has
+    keep = start | (grouping < 2) | (F.pmod(desc_rank, step) == step - 1) | (F.col("rank_below") == 0)
     pts = points.filter(keep).select(
         *by,
-        desc_rank.alias("k"),
+        F.when(start, -1).otherwise(desc_rank).alias("k"),
         "P",
         "N",
-        _rate(F.col("P") - F.col("pos_below"), F.col("P")).alias("tpr"),
-        _rate(F.col("N") - F.col("neg_below"), F.col("N")).alias("fpr"),
+        F.when(start, 0.0).otherwise(_rate(F.col("P") - F.col("pos_below"), F.col("P"))).alias("tpr"),
+        F.when(start, 0.0).otherwise(_rate(F.col("N") - F.col("neg_below"), F.col("N"))).alias("fpr"),
     )
     order = Window.partitionBy(*by).orderBy("k")
     prev_tpr = F.coalesce(F.lag("tpr").over(order), F.lit(0.0))
@@ -282,5 +290,5 @@ def binned_auc(
     **bucketing,
 ) -> DataFrame:
     """Approximate AUC per group as a binned evaluator computes it."""
-    points = score_ranks(usable_scores(df, score, label), score, label, by, **bucketing)
+    points = score_ranks(df, score, label, by, **bucketing)
     return binned_auc_from_ranks(points, by, num_bins)

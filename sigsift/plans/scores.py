@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from sigsift.operators.roc import auc, binned_auc, roc_curve, roc_table, usable_scores
 from sigsift.operators.scale import fit_standardizer
-from sigsift.session import job_dir
+from sigsift.session import fresh_dir
 from sigsift.sources.events import read_model_scores
 from sigsift.sources.results import read_csv_report, write_csv
 
@@ -150,7 +150,7 @@ def write_leaderboard_csv_table(
     read back from the written folder. ``output_dir`` defaults to a folder under the
     session's shared checkpoint folder.
     """
-    path = output_dir or job_dir(spark, "leaderboard")
+    path = output_dir or fresh_dir(spark, "leaderboard")
     rows = distinct_scores(spark, data_dir).filter(F.col("scoring_run") == scoring_run)
     areas = auc(rows, "probability", "label", ["model"]).select("model", "auc")
     board = rank_models(areas).select("rank", "model", "auc").orderBy("rank")
@@ -235,7 +235,7 @@ def _rank_sum_auc_sql(score: str, where: str, groups: list[str]) -> str:
     by_tie = f"PARTITION BY {g}, score" if groups else "PARTITION BY score"
     n_pos = "count(*) FILTER (WHERE label = 1.0)"
     n_neg = "count(*) FILTER (WHERE label = 0.0)"
-    return f"""
+    areas = f"""
 WITH s AS (
   SELECT {sel}label, {score} AS score FROM ({DISTINCT_SCORES_SQL})
   WHERE {where} label IN (0.0, 1.0) AND {score} IS NOT NULL AND NOT (isnan({score}) OR CAST({score} AS VARCHAR) LIKE '%nan')
@@ -247,6 +247,13 @@ SELECT {sel}{n_pos} AS n_pos, {n_neg} AS n_neg,
     (sum(midrank) FILTER (WHERE label = 1.0) - {n_pos} * ({n_pos} + 1) / 2.0) / ({n_pos} * {n_neg})
   END AS auc
 FROM r {"GROUP BY " + g if groups else ""}
+"""
+    if not groups:
+        return areas
+    among = f"WHERE {where.removesuffix('AND')}" if where else ""
+    return f"""
+SELECT {g}, coalesce(n_pos, 0) AS n_pos, coalesce(n_neg, 0) AS n_neg, auc
+FROM (SELECT DISTINCT {g} FROM model_scores {among}) LEFT JOIN ({areas}) USING ({g})
 """
 
 
@@ -287,6 +294,8 @@ def _curve_sql(where: str, groups: list[str], with_auc: bool) -> str:
     sel = f"{g}, " if groups else ""
     by_group = f"PARTITION BY {g}" if groups else ""
     area = f"a.auc, " if with_auc else ""
+    every = f"(SELECT DISTINCT {g} FROM model_scores WHERE {where.removesuffix('AND')})"
+    origin = f"{every} LEFT JOIN t USING ({g})" if groups else "t"
     join = f"JOIN ({_rank_sum_auc_sql('probability', where, groups)}) a USING ({g})" if with_auc else ""
     return f"""
 WITH s AS (
@@ -306,9 +315,9 @@ WITH s AS (
     CASE WHEN p_all > 0 THEN tp / p_all END AS tpr, CASE WHEN n_all > 0 THEN fp / n_all END AS fpr
   FROM t
   UNION ALL
-  SELECT DISTINCT {sel}NULL::DOUBLE, 0::BIGINT, 0::BIGINT,
-    CASE WHEN p_all > 0 THEN 0.0 END, CASE WHEN n_all > 0 THEN 0.0 END
-  FROM t
+  SELECT {sel}NULL::DOUBLE, 0::BIGINT, 0::BIGINT,
+    CASE WHEN max(p_all) > 0 THEN 0.0 END, CASE WHEN max(n_all) > 0 THEN 0.0 END
+  FROM {origin} {"GROUP BY " + g if groups else ""}
 )
 SELECT {sel}{area}threshold, tp, fp, tpr, fpr FROM pts {join}
 """
@@ -344,7 +353,7 @@ WITH s AS (
   FROM pts WINDOW w AS (PARTITION BY scoring_run, model ORDER BY k)
 )
 SELECT scoring_run, model, CASE WHEN max(p_all) > 0 AND max(n_all) > 0 THEN sum(a) END AS auc
-FROM areas GROUP BY ALL
+FROM (SELECT DISTINCT scoring_run, model FROM model_scores) LEFT JOIN areas USING (scoring_run, model) GROUP BY ALL
 """
 
 SCALE_META_FEATURES_SQL = f"""

@@ -21,7 +21,7 @@ from sigsift.operators.roc import auc, roc_table
 from sigsift.operators.stacking import DEFAULT_BASES, StackingClassifier, StackingModel, meta_feature_frame
 from sigsift.plans.prepare import PreparedEvents, prepare_events
 from sigsift.plans.scores import rank_models
-from sigsift.session import job_dir, materialize, run_concurrently
+from sigsift.session import fresh_dir, materialize, run_concurrently
 from sigsift.sources.events import read_collision_events
 from sigsift.sources.results import read_csv_report, results_table, write_csv
 
@@ -234,7 +234,7 @@ def compare(events: DataFrame, suite: str = "all", output_dir: str | None = None
         by_model = {r["model"]: r["auc"] for r in compare_models(prep, models).collect()}
     finally:
         prep.unpersist()
-    path = output_dir or job_dir(spark, f"{suite}_model_suite")
+    path = output_dir or fresh_dir(spark, f"{suite}_model_suite")
     if suite == "all":
         rows = [(m, by_model.get(m), TAGS[m]) for m in models]
         board = rank_models(results_table(spark, rows)).select("model", "tag", "auc", "rank").orderBy("rank")
@@ -247,19 +247,19 @@ def compare(events: DataFrame, suite: str = "all", output_dir: str | None = None
 
 def ensemble_model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tree suite: baseline GBT, random forest and stacking; held-out AUC written as CSV."""
-    path = output_dir or job_dir(spark, "ensemble_model_suite")
+    path = output_dir or fresh_dir(spark, "ensemble_model_suite")
     return compare(read_collision_events(spark, data_dir), "ensemble", path)
 
 
 def advanced_model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Advanced suite: neural network, weighted GBT and tuned GBT; held-out AUC written as CSV."""
-    path = output_dir or job_dir(spark, "advanced_model_suite")
+    path = output_dir or fresh_dir(spark, "advanced_model_suite")
     return compare(read_collision_events(spark, data_dir), "advanced", path)
 
 
 def six_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare once, train all six models, rank them by held-out AUC and write the leaderboard."""
-    path = output_dir or job_dir(spark, "six_model_comparison")
+    path = output_dir or fresh_dir(spark, "six_model_comparison")
     return compare(read_collision_events(spark, data_dir), "all", path)
 
 

@@ -47,6 +47,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}"
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one call's output under the shared checkpoint folder."""
+    return job_dir(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table stored as ``<data_dir>/<table>.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -24,10 +24,10 @@ from sigsift.layout import VALUE_COLUMNS
 LINE_KEY = ["source_file", "line_no"]
 
 # Characters trimmed from lines and fields: space, tab, carriage return.
-_TRIM = r"^[ \t\r]+|[ \t\r]+$"
+_TRIM = r"^[ \t\r]+|[ \t\r]+\z"
 # ASCII decimal number: optional sign, digits with an optional point (or a point and
 # digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _trim(c: Column) -> Column:

@@ -137,9 +137,14 @@ def score_records(records: DataFrame, model, standardizer) -> DataFrame:
 def stream_score_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Score arriving records with the stored baseline model; keep one current score per event."""
+    """Score arriving records with the stored baseline model; keep one current score per event.
+
+    Model, scores and progress lie in ``output_dir``. A later session that names the same
+    folder goes on where this one stopped, with the same model; without a folder the job
+    starts over in every session.
+    """
     root = _root(spark, data_dir, output_dir, "stream_score_events")
-    model, standardizer = stored_baseline(spark, data_dir)
+    model, standardizer = stored_baseline(spark, data_dir, f"{root}/model")
     scores_path = f"{root}/scores"
 
     def merge(batch: DataFrame, _id: int) -> None:

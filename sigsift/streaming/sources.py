@@ -12,14 +12,14 @@ def stream_table(
 ) -> DataFrame:
     """The table's files as a stream of arriving rows, with the table's fixed schema.
 
-    Files named ``<table>*.parquet`` in ``data_dir`` are picked up as they land, so
-    later deliveries can sit beside the first file; ``max_files_per_trigger`` bounds
+    Everything named ``<table>*.parquet`` in ``data_dir`` is picked up as it lands, single
+    files and folders of part files alike, so later deliveries can sit beside the first; ``max_files_per_trigger`` bounds
     the size of one micro-batch.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -76,3 +76,9 @@ def test_ingestion_is_idempotent(spark, scratch_dir):
     assert sorted(read_latest(spark, target.events).collect()) == first
     assert read_latest(spark, target.quarantine).count() == 1
     assert len(first) == 2
+
+
+def test_line_separators_inside_a_field_are_not_numbers(spark):
+    texts = [GOOD.replace("0.5", f"2.5{mark}", 1) for mark in ("\u2028", "\u0085")] + [GOOD + "\u2028"]
+    good, bad = split_lines(_lines(spark, texts))
+    assert good.count() == 0 and {r.reason for r in bad.collect()} == {"bad_value"}

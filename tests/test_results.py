@@ -14,3 +14,8 @@ def test_leaderboard_ranks_ties_by_name_and_rewrites_replace(spark, scratch_dir)
     write_csv(board.filter("model = 'c'"), path, single_file=True)
     back = read_csv_report(spark, path, "model STRING, auc DOUBLE, tag STRING, rank INT").collect()
     assert [(r.model, r.rank) for r in back] == [("c", 1)]
+
+
+def test_blanks_around_names_survive_the_csv_sink(spark, scratch_dir):
+    path = write_csv(results_table(spark, [("gbt ", 0.8), (" gbt", 0.7)]), os.path.join(scratch_dir, "blanks.csv"))
+    assert {r.model for r in read_csv_report(spark, path, "model STRING, auc DOUBLE, tag STRING").collect()} == {"gbt ", " gbt"}

@@ -96,3 +96,14 @@ def test_auc_plan_keeps_python_out(spark):
     df = _frame(spark, EXAMPLE)
     plan = auc(df, "score", "label")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_groups_without_usable_scores_stay(spark):
+    rows = [("a", *r) for r in EXAMPLE] + [("b", 1.0, None), ("b", 0.0, float("nan"))]
+    df = _frame(spark, rows, by="g")
+    areas = {r.g: (r.n_pos, r.n_neg, r.auc) for r in auc(df, "score", "label", ["g"]).collect()}
+    assert areas == {"a": (3, 3, pytest.approx(5 / 6)), "b": (0, 0, None)}
+    assert {r.g: r.auc for r in binned_auc(df, "score", "label", ["g"]).collect()} == {"a": pytest.approx(5 / 6), "b": None}
+    lone = [r for r in roc_table(df, "score", "label", ["g"]).collect() if r.g == "b"]
+    assert [(r.auc, r.threshold, r.tp, r.fp, r.tpr, r.fpr) for r in lone] == [(None, None, 0, 0, None, None)]
+    assert len(roc_curve(_frame(spark, [(1.0, None)]), "score", "label").collect()) == 1

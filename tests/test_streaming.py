@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import same_rows
+from sigsift.streaming.sources import run_until_caught_up, stream_table
 from sigsift.operators.merge import read_latest, upsert_latest
 from sigsift.plans import ingest
 from sigsift.streaming import jobs
@@ -101,3 +102,15 @@ def test_stream_prepare_applies_newer_versions_and_removals(spark, scratch_dir):
     _event_file(os.path.join(landing, "collision_events-2.parquet"), [(1, 2, -999.0), (2, 2, 0.9), (3, 1, 0.1), (2, 1, 0.5)])
     result = {r.event_id: (r.reco_version, r.f5) for r in jobs.stream_prepare_events(spark, landing, out).collect()}
     assert result == {2: (2, 0.9), 3: (2, 0.7)}
+
+
+def test_stream_reads_single_files_folders_and_later_deliveries(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    expected = lines.select("source_file", "line_no").distinct().count()
+    landing = f"{scratch_dir}/landing"
+    lines.filter("line_no % 2 = 0").repartition(3).write.parquet(f"{landing}/event_lines.parquet")
+    lines.filter("line_no % 2 = 1").coalesce(1).write.parquet(f"{landing}/event_lines-later.parquet")
+    seen = []
+    stream = stream_table(spark, landing, "event_lines")
+    run_until_caught_up(stream, lambda batch, _id: seen.extend(batch.select("source_file", "line_no").distinct().collect()), f"{scratch_dir}/progress")
+    assert len(set(seen)) == expected
