@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in edges.columns[:2])
     own = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a.isNotNull() & b.isNotNull())
+    own = materialize(own.distinct(), "links")
     loops = own.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
-    links = materialize(own.where("u > v").distinct(), "links")
+    links = own.where("u > v")
     state = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -146,7 +146,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         return pd.DataFrame(np.sort(pairs, axis=1), columns=["a", "b"]).drop_duplicates()
 
     keys = prints.mapInPandas(keyed, "key long, print long")
-    return keys.repartition("key").sortWithinPartitions("key").mapInPandas(linked, "a long, b long").distinct()
+    return keys.repartition("key").sortWithinPartitions("key").mapInPandas(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
