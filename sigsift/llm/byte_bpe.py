@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
+import struct
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -34,23 +34,32 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of ``piece`` after merging the lowest-ranked pair again and again.
 
-    ``end[i]`` is where the part that starts at byte i ends, 0 once it was merged away;
-    ``before[i]`` is the start of the part in front of it.
+    ``end[i]`` is where the part that starts at byte i ends, ``before[i]`` the start of the
+    part in front of it, and ``pair[i]`` the rank of that part joined with the next one.
+    The heap holds rank * n + i; entries whose pair has changed since are skipped.
     """
-    n = len(piece)
+    n, find = len(piece), ranks.get
     end, before = list(range(1, n + 1)), list(range(-1, n))
-    heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
+    pair = [find(piece[i : i + 2]) for i in range(n - 1)] + [None]
+    heap = [r * n + i for i, r in enumerate(pair) if r is not None]
     heapify(heap)
     while heap:
-        _, start, stop = heappop(heap)
+        rank, start = divmod(heappop(heap), n)
+        if pair[start] != rank:
+            continue
         middle = end[start]
-        if not middle or middle >= stop or end[middle] != stop:
-            continue  # one of the two parts has changed since
-        end[start], end[middle], before[stop] = stop, 0, start
-        if stop < n and (r := ranks.get(piece[start : end[stop]])) is not None:
-            heappush(heap, (r, start, end[stop]))
-        if start and (r := ranks.get(piece[before[start] : stop])) is not None:
-            heappush(heap, (r, before[start], stop))
+        stop = end[start] = end[middle]
+        pair[middle] = pair[start] = None
+        if stop < n:
+            before[stop] = start
+            pair[start] = rank = find(piece[start : end[stop]])
+            if rank is not None:
+                heappush(heap, rank * n + start)
+        if start:
+            left = before[start]
+            pair[left] = rank = find(piece[left:stop])
+            if rank is not None:
+                heappush(heap, rank * n + left)
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : end[start]]])
@@ -66,9 +75,9 @@ class ByteBpe:
         tokens = list(ranks)
         hashes = np.array([xxhash.xxh3_64_intdigest(t) for t in tokens], dtype=np.uint64)
         self._hash = PerfectHash.build(hashes)
-        self._slots: list[tuple[bytes, int]] = [(b"", -1)] * len(tokens)
+        self._slots = [(b"", b"")] * len(tokens)
         for token, slot in zip(tokens, self._hash.slots(hashes).tolist(), strict=True):
-            self._slots[slot] = token, ranks[token]
+            self._slots[slot] = token, struct.pack("<I", ranks[token])
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._cache = UnitCache(self._encode_unit)
 
@@ -78,15 +87,20 @@ class ByteBpe:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def _encode_unit(self, unit: str) -> bytes:
-        """Ids of a text piece as little-endian unsigned 32-bit integers."""
-        ids = array("I")
-        for piece in map(str.encode, self._split(unit)):
-            token, rank = self._slots[self._hash.slot(xxhash.xxh3_64_intdigest(piece))]
-            if token == piece:
-                ids.append(rank)
-            else:
-                ids.extend(merge_pairs(piece, self._ranks))
-        return np.asarray(ids, dtype="<u4").tobytes()
+        """Ids of a text piece as little-endian unsigned 32-bit integers.
+
+        A word with punctuation behind it takes the word's ids from the cache.
+        """
+        pieces = self._split(unit)
+        if len(pieces) == 1:
+            return self._encode_piece(unit.encode())
+        cached = self._cache.__getitem__
+        return b"".join(cached(p[1:]) if p[0] == " " and len(p) > 1 else self._encode_piece(p.encode()) for p in pieces)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        """Ids of one pre-token: a token of the vocabulary, or else merged from its bytes."""
+        token, packed = self._slots[self._hash.slot(xxhash.xxh3_64_intdigest(piece))]
+        return packed if token == piece else struct.pack(f"<{len(ids := merge_pairs(piece, self._ranks))}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""

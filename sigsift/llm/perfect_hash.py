@@ -28,6 +28,7 @@ class PerfectHash:
 
     def __init__(self, n: int, displacements: np.ndarray):
         self.n, self.displacements = n, displacements
+        self._moves: list[int] = []
 
     @classmethod
     def build(cls, hashes: np.ndarray) -> PerfectHash:
@@ -65,7 +66,8 @@ class PerfectHash:
 
     def slot(self, key: int) -> int:
         """The slot of one hash, without the cost of arrays."""
-        d = int(self.displacements[key % len(self.displacements)])
+        self._moves = self._moves or self.displacements.tolist()
+        d = self._moves[key % len(self._moves)]
         if d < 0:
             return -1 - d
         h = (key + d * _STEP) & _ALL
