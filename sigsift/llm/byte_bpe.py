@@ -25,11 +25,7 @@ from pyspark.sql import functions as F
 
 from sigsift.llm.frames import read_table, text_of
 from sigsift.llm.perfect_hash import PerfectHash
-from sigsift.llm.units import UnitCache
-
-# The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+from sigsift.llm.units import PATTERN, UnitCache
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of ``piece`` after merging the lowest-ranked pair again and again.

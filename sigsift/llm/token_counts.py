@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.llm.frames import read_table, text_of
-from sigsift.llm.units import UnitCache
+from sigsift.llm.units import PATTERN, UnitCache
 
 
 def cuts_at_blanks(tokenizer_json: str) -> bool:
@@ -34,6 +36,34 @@ def cuts_at_blanks(tokenizer_json: str) -> bool:
     )
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary of a byte-level tokenizer.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the letters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
+def piece_encoder(tokenizer) -> Callable[[str], list[int]]:
+    """A function from a piece of text to its ids, for tokenizers that :func:`cuts_at_blanks`.
+
+    Pieces of Latin characters are cut into pre-tokens here and go straight to the library's
+    merge step, which takes a third of the time. All others take its full path, as only the
+    library's own tables tell which of their characters are letters.
+    """
+    letters, merge = byte_letters(), tokenizer.model.tokenize
+    latin, split = re.compile(r"[\n\x20-\x7E\u00A1-\u024F]*").fullmatch, regex.compile(PATTERN).findall
+
+    def encoded(piece: str) -> list[int]:
+        if not latin(piece):
+            return tokenizer.encode(piece, add_special_tokens=False).ids
+        return [t.id for part in split(piece) for t in merge(part.encode().decode("latin-1").translate(letters))]
+
+    return encoded
+
+
 def whole_tokens(tokenizer) -> dict[str, int]:
     """Vocabulary strings with a leading blank, without it, that encode alone as one token."""
     strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())], skip_special_tokens=False)
@@ -68,7 +98,8 @@ def text_counter(path: str) -> Callable[[str], int]:
     if not by_blanks:
         return encoded
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    cache = UnitCache(encoded, whole_tokens(tokenizer))
+    ids = piece_encoder(tokenizer)
+    cache = UnitCache(lambda piece: len(ids(piece)), whole_tokens(tokenizer))
 
     def count(text: str) -> int:
         return encoded(text) if any(s in text for s in special) else sum(cache.of(text))

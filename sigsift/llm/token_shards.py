@@ -14,6 +14,7 @@ doc_id that repeats keeps all its rows; they are told apart by a copy number fro
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql.window import Window
 
 from sigsift.llm.frames import read_table, text_of
 from sigsift.llm.perfect_hash import PerfectHash, mix
-from sigsift.llm.token_counts import cuts_at_blanks
+from sigsift.llm.token_counts import cuts_at_blanks, piece_encoder
 from sigsift.llm.units import UnitCache
 from sigsift.session import shared_dir
 
@@ -53,7 +54,8 @@ def text_encoder(path: str, width: int):
     if not cuts_at_blanks(tokenizer.to_str()):
         return encoded
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    cache = UnitCache(encoded)
+    ids, code = piece_encoder(tokenizer), "H" if width == 2 else "I"
+    cache = UnitCache(lambda piece: struct.pack(f"<{len(found := ids(piece))}{code}", *found))
     return lambda text: encoded(text) if any(s in text for s in special) else b"".join(cache.of(text))
 
 

@@ -10,9 +10,11 @@ pieces, so each worker encodes a piece once and looks it up afterwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
+# The split pattern of the GPT-2 family, which cuts a text into pre-tokens.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r" (?=\S)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -25,24 +27,29 @@ def split_units(text: str) -> list[str]:
 class UnitCache(dict):
     """Results of ``encode(" " + piece)`` by piece.
 
-    ``encode`` is called once per piece until ``limit`` results are held; then the cache
-    starts over from ``seed``, so its memory stays bounded on any input.
+    Once ``limit`` results are held they become the older generation, and the one before it
+    is dropped. Pieces still in use move on to the new generation without being encoded
+    again, so rare ones make room for common ones and memory stays bounded on any input.
+    Results in ``seed`` always stay.
     """
 
-    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 600_000):
-        self._seed = seed or {}
+    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 400_000):
+        self._seed, self._older = seed or {}, {}
         super().__init__(self._seed)
         self._encode, self._limit = encode, limit + len(self._seed)
 
     def __missing__(self, piece: str) -> Any:
+        value = self._older.pop(piece, None)
+        if value is None:
+            value = self._encode(" " + piece)
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
             self.update(self._seed)
-        value = self[piece] = self._encode(" " + piece)
+        self[piece] = value
         return value
 
-    def of(self, text: str) -> Iterator[Any]:
+    def of(self, text: str) -> list[Any]:
         """The result of each piece of ``text``, in order."""
-        pieces = split_units(text)
-        yield self._encode(pieces[0])
-        yield from map(self.__getitem__, pieces[1:])
+        first, *others = split_units(text)
+        return [self._encode(first), *map(self.__getitem__, others)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 from functools import lru_cache
 
 import numpy as np
@@ -14,9 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sigsift.llm.byte_bpe import PATTERN, decode, encode, ids_array, load
+from sigsift.llm.byte_bpe import decode, encode, ids_array, load
 from sigsift.llm.perfect_hash import PerfectHash, mix
-from sigsift.llm.token_counts import count_tokens, text_counter
+from sigsift.llm.token_counts import count_tokens, piece_encoder, text_counter
+from sigsift.llm.units import PATTERN
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
@@ -84,3 +86,11 @@ def test_perfect_hash_is_minimal(n):
 def test_perfect_hash_refuses_equal_keys():
     with pytest.raises(ValueError):
         PerfectHash.build(np.array([5, 5], dtype=np.uint64))
+
+
+def test_piece_encoder_equals_the_library_on_mixed_characters():
+    tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    encode, draw = piece_encoder(tokenizer), random.Random(1)
+    for _ in range(3000):
+        piece = "".join(draw.choice("ab'sé1². \n\t\x1cß,ÿǅ中́") for _ in range(draw.randint(0, 20)))
+        assert encode(piece) == tokenizer.encode(piece, add_special_tokens=False).ids
