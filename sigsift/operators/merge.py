@@ -1,35 +1,16 @@
-"""Keyed upserts into a Parquet table: keep the highest version of each key.
+"""Keyed tables that only grow: append what arrives, resolve versions when reading.
 
-The target table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``. A merge
-reads only the buckets that the incoming rows touch (partition pruning), resolves
-each key to its highest version across old and new rows, and rewrites just those
-buckets with dynamic partition overwrite. Rows equal in (key, version) are copies,
-so the result does not depend on arrival order or batching, and merging the same
-input again leaves the table unchanged.
-
-The merged buckets are checkpointed before they are written, so the write never
-reads the folder it is replacing, and a retried task reads the checkpoint rather
-than a half-replaced bucket.
+Every delivery is appended as it is, so a small one writes little and nothing that is
+already stored gets rewritten. Readers see one row per key, that of the highest version.
+Rows equal in key and version are copies, so a delivery that is appended twice, because it
+arrived again or because a job was repeated after a crash, changes nothing that readers see.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sigsift.operators.versions import current_events
-from sigsift.session import materialize
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(key: str | list[str], buckets: int):
-    """Bucket expression of a key (one column or several)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,65 +21,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
-def read_target(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The current target table, or an empty frame of ``schema`` when none exists yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def append_versions(updates: DataFrame, path: str) -> None:
+    """Add ``updates`` to the table at ``path``, which is created if it does not exist."""
+    updates.write.mode("append").parquet(path)
 
 
-def upsert_latest(
-    updates: DataFrame,
-    path: str,
-    key: str | list[str] = "event_id",
-    version: str | None = "reco_version",
-    buckets: int = DEFAULT_BUCKETS,
-) -> list[int]:
-    """Merge ``updates`` into the table at ``path``, keeping the highest version per key.
+def read_latest(
+    spark: SparkSession, path: str, key: str | list[str] = "event_id", version: str | None = "reco_version"
+) -> DataFrame:
+    """One row per key of the table at ``path``: the row of its highest version.
 
-    ``key`` is a column or a list of columns. Without a version, rows equal in the
-    key are copies and the merge only adds keys not yet present. Returns the number
-    ids of the buckets rewritten. ``updates`` must carry every column of the table (the
-    bucket column excepted).
+    ``key`` is a column or a list of columns. Without a version, rows equal in the key are
+    copies, and one of them is returned.
     """
-    spark = updates.sparkSession
-    columns = updates.columns
-    incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return []
-    schema = incoming.schema
-    existing = read_target(spark, path, schema).filter(F.col(BUCKET).isin(touched))
-    combined = existing.select(*columns).unionByName(updates.select(*columns))
-    merged = current_events(combined, columns, key=key, version=version)
-    merged = materialize(merged.withColumn(BUCKET, bucket_of(key, buckets)), "merge")
-    rewrite_buckets(merged, path)
-    return sorted(touched)
-
+    stored = spark.read.parquet(path)
+    return current_events(stored, stored.columns, key=key, version=version)
 
-def rewrite_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the buckets of ``path`` present in ``rows`` (which carry the bucket column)."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
 
+def compact(
+    spark: SparkSession, path: str, new_path: str, key: str | list[str] = "event_id", version: str | None = "reco_version"
+) -> None:
+    """Write the current rows of the table at ``path`` to the new folder ``new_path``.
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    """Rows of the given buckets (partition pruning reads only those folders)."""
-    return spark.read.parquet(path).filter(F.col(BUCKET).isin(buckets))
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def input_tag(path: str) -> str:
-    """Short stable tag of an input path, for naming default output folders."""
-    import hashlib
-
-    norm = os.path.normpath(path)
-    return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+    The old table stays as it is. Point readers and writers to the new one once this
+    returns; run it while nothing is being appended.
+    """
+    read_latest(spark, path, key, version).write.parquet(new_path)

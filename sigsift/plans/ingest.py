@@ -2,9 +2,9 @@
 
 Raw lines arrive as (source_file, line_no, line) rows. Ingestion classifies every
 line, writes good lines as typed rows to the event table and bad lines with their
-reason to a quarantine table. Both tables are keyed by (source_file, line_no) and
-merged with keyed upserts, so loading a re-delivered file, or rerunning a load
-interrupted at any point, adds nothing.
+reason to a quarantine table. Both tables are keyed by (source_file, line_no), appended to
+and read with one row per key, so loading a re-delivered file, or rerunning a load
+interrupted at any point, shows no line twice.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsift.layout import EVENT_ID, VALUE_COLUMNS
-from sigsift.operators.merge import input_tag, read_latest, upsert_latest
-from sigsift.session import job_dir
+from sigsift.layout import VALUE_COLUMNS
+from sigsift.operators.merge import append_versions, read_latest
+from sigsift.session import fresh_dir
 from sigsift.sources.events import read_collision_events, read_event_lines
 from sigsift.sources.lines import LINE_KEY, line_reason, parse_lines, typed_values, with_fields
 
@@ -37,16 +37,10 @@ class IngestTarget:
         return f"{self.root}/quarantine"
 
 
-def default_target(spark: SparkSession, data_dir: str, name: str) -> IngestTarget:
-    """A target folder under the shared checkpoint folder, specific to the input folder."""
-    return IngestTarget(job_dir(spark, f"{name}-{input_tag(data_dir)}"))
-
-
 def ingest_lines(lines: DataFrame, target: IngestTarget, columns: list[str] | None = None) -> None:
-    """Classify raw lines and merge good rows and quarantined lines into the target.
+    """Classify raw lines and append good rows and quarantined lines to the target.
 
-    Lines are deduplicated on (source_file, line_no) inside the upserts; the
-    classified frame is persisted so both outputs read the input once.
+    The classified frame is persisted so both outputs read the input once.
     """
     columns = columns or VALUE_COLUMNS
     classified = with_fields(lines).withColumn("__reason", line_reason(len(columns)))
@@ -56,8 +50,8 @@ def ingest_lines(lines: DataFrame, target: IngestTarget, columns: list[str] | No
         bad = classified.filter(F.col("__reason").isNotNull()).select(
             *LINE_KEY, "line", F.col("__reason").alias("reason")
         )
-        upsert_latest(good, target.events, key=LINE_KEY, version=None)
-        upsert_latest(bad, target.quarantine, key=LINE_KEY, version=None)
+        append_versions(good, target.events)
+        append_versions(bad, target.quarantine)
     finally:
         classified.unpersist()
 
@@ -72,16 +66,16 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns the event table: one row per (source_file, line_no) holding a good line.
     """
-    target = IngestTarget(output_dir) if output_dir else default_target(spark, data_dir, "ingest_event_files")
+    target = IngestTarget(output_dir or fresh_dir(spark, "ingest_event_files"))
     ingest_lines(read_event_lines(spark, data_dir), target)
-    return read_latest(spark, target.events).select(*LINE_KEY, *VALUE_COLUMNS)
+    return read_latest(spark, target.events, LINE_KEY, None).select(*LINE_KEY, *VALUE_COLUMNS)
 
 
 def quarantine_event_lines_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the event lines and return the quarantine: every line that is not good, with its reason."""
-    target = IngestTarget(output_dir) if output_dir else default_target(spark, data_dir, "ingest_event_files")
+    target = IngestTarget(output_dir or fresh_dir(spark, "ingest_event_files"))
     ingest_lines(read_event_lines(spark, data_dir), target)
-    return read_latest(spark, target.quarantine).select(*LINE_KEY, "line", "reason")
+    return read_latest(spark, target.quarantine, LINE_KEY, None).select(*LINE_KEY, "line", "reason")
 
 
 def upsert_event_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,9 +83,9 @@ def upsert_event_versions(spark: SparkSession, data_dir: str, output_dir: str |
 
     The highest reco_version of each event wins; values are kept as delivered.
     """
-    path = output_dir or job_dir(spark, f"current_events-{input_tag(data_dir)}")
+    path = output_dir or fresh_dir(spark, "current_events")
     events = read_collision_events(spark, data_dir)
-    upsert_latest(events, path, key=EVENT_ID, version="reco_version")
+    append_versions(events, path)
     return read_latest(spark, path).select(*events.columns)
 
 

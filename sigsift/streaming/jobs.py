@@ -1,15 +1,15 @@
 """Streaming ingestion, preparation and scoring of arriving records.
 
-- Ingestion parses arriving event-file lines and merges good rows and quarantined
-  lines into keyed tables.
-- Preparation merges arriving event records into a current-events table keyed by
-  event_id (highest reconstruction version wins) and exposes it cleaned, featured
-  and split.
+- Ingestion parses arriving event-file lines and appends good rows and quarantined
+  lines to keyed tables.
+- Preparation cleans, features and splits every arriving event record; readers see the
+  highest reconstruction version of each event.
 - Scoring applies a model fitted beforehand (and stored) to every arriving record
   and keeps the score of each event's highest version.
 
-Every micro-batch handler is an idempotent keyed upsert, so replays after a restart
-and repeated arrivals leave the tables unchanged.
+Micro-batches are only appended, and versions are resolved when reading, so replays after a
+restart and repeated arrivals change nothing that readers see. To go on where an earlier run
+stopped, name its ``output_dir``; without one a job starts over in a new folder.
 """
 
 from __future__ import annotations
@@ -20,22 +20,13 @@ from pyspark.sql import functions as F
 from sigsift.layout import DERIVED_FEATURES, EVENT_ID, FEATURES, LABEL, VALUE_COLUMNS, VERSION
 from sigsift.operators.clean import fill_constant, holds_sentinel
 from sigsift.operators.features import add_physics_features
-from sigsift.operators.merge import (
-    BUCKET,
-    input_tag,
-    path_exists,
-    read_buckets,
-    read_latest,
-    rewrite_buckets,
-    upsert_latest,
-)
+from sigsift.operators.merge import append_versions, path_exists, read_latest
 from sigsift.operators.models import fit, load_fitted, save_fitted, score
 from sigsift.operators.scale import load_standardizer, save_standardizer
 from sigsift.operators.split import keyed_split
-from sigsift.operators.versions import current_events
 from sigsift.plans.ingest import IngestTarget, ingest_lines
 from sigsift.plans.prepare import prepare_events
-from sigsift.session import job_dir
+from sigsift.session import fresh_dir
 from sigsift.sources.events import read_collision_events
 from sigsift.sources.lines import LINE_KEY
 from sigsift.streaming.sources import run_until_caught_up, stream_table
@@ -43,10 +34,6 @@ from sigsift.streaming.sources import run_until_caught_up, stream_table
 PREPARED_COLUMNS = [EVENT_ID, VERSION, "split", *VALUE_COLUMNS, *DERIVED_FEATURES]
 
 
-def _root(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> str:
-    return output_dir or job_dir(spark, f"{name}-{input_tag(data_dir)}")
-
-
 def stream_ingest_event_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -54,27 +41,21 @@ def stream_ingest_event_lines(
 
     Returns the event table after all available input is processed.
     """
-    target = IngestTarget(_root(spark, data_dir, output_dir, "stream_ingest_event_lines"))
+    target = IngestTarget(output_dir or fresh_dir(spark, "stream_ingest_event_lines"))
     stream = stream_table(spark, data_dir, "event_lines", max_files_per_trigger)
     run_until_caught_up(stream, lambda batch, _id: ingest_lines(batch, target), f"{target.root}/_progress")
-    return read_latest(spark, target.events).select(*LINE_KEY, *VALUE_COLUMNS)
+    return read_latest(spark, target.events, LINE_KEY, None).select(*LINE_KEY, *VALUE_COLUMNS)
 
 
-def prepared_rows(current: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Cleaned, featured and split rows of a current-events table, with ``kept``.
+def prepared_rows(records: DataFrame) -> DataFrame:
+    """Each record on its own, cleaned, featured and split, with ``kept``.
 
-    ``kept`` is false for an event whose current version holds the sentinel: default
-    cleaning drops it, so a newer dirty version removes the event from the view.
+    ``kept`` is false for a record that holds the sentinel: default cleaning drops it, so
+    a newer dirty version removes the event from the result.
     """
-    extra = extra or []
-    values = fill_constant(current.select(EVENT_ID, VERSION, *VALUE_COLUMNS, *extra))
+    values = fill_constant(records.select(EVENT_ID, VERSION, *VALUE_COLUMNS))
     flagged = values.withColumn("kept", ~holds_sentinel())
-    return keyed_split(add_physics_features(flagged)).select(*PREPARED_COLUMNS, "kept", *extra)
-
-
-def prepared_view(current: DataFrame) -> DataFrame:
-    """Cleaned, featured and split view of a current-events table (kept events only)."""
-    return prepared_rows(current).filter(F.col("kept")).select(*PREPARED_COLUMNS)
+    return keyed_split(add_physics_features(flagged)).select(*PREPARED_COLUMNS, "kept")
 
 
 def stream_prepare_events(
@@ -82,20 +63,16 @@ def stream_prepare_events(
 ) -> DataFrame:
     """Keep a prepared event table up to date from arriving records; return its kept rows.
 
-    Each micro-batch is merged into the current-events table (highest version per
-    event_id); the buckets it touched are then re-prepared and replace the same
-    buckets of the prepared table, so that table is updated in place by event_id.
+    Preparation looks at one record at a time, so each micro-batch is prepared and appended
+    by itself; the highest version of each event is the one returned.
     """
-    root = _root(spark, data_dir, output_dir, "stream_prepare_events")
-    current_path, prepared_path = f"{root}/current", f"{root}/prepared"
+    root = output_dir or fresh_dir(spark, "stream_prepare_events")
+    prepared_path = f"{root}/prepared"
 
-    def merge(batch: DataFrame, _id: int) -> None:
-        touched = upsert_latest(batch.select(EVENT_ID, VERSION, *VALUE_COLUMNS), current_path)
-        if touched:
-            rows = prepared_rows(read_buckets(spark, current_path, touched), extra=[BUCKET])
-            rewrite_buckets(rows, prepared_path)
+    def add(batch: DataFrame, _id: int) -> None:
+        append_versions(prepared_rows(batch), prepared_path)
 
-    run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), merge, f"{root}/_progress")
+    run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), add, f"{root}/_progress")
     return read_latest(spark, prepared_path).filter(F.col("kept")).select(*PREPARED_COLUMNS)
 
 
@@ -105,7 +82,7 @@ def stored_baseline(spark: SparkSession, data_dir: str, store: str | None = None
     Fitted once and saved under ``store``; later calls load the saved model and
     statistics instead of fitting again.
     """
-    store = store or job_dir(spark, f"models/gbt_baseline-{input_tag(data_dir)}")
+    store = store or fresh_dir(spark, "gbt_baseline")
     model_path, stats_path = f"{store}/model", f"{store}/standardizer"
     if not (path_exists(spark, model_path) and path_exists(spark, stats_path)):
         prep = prepare_events(read_collision_events(spark, data_dir))
@@ -140,18 +117,16 @@ def stream_score_events(
     """Score arriving records with the stored baseline model; keep one current score per event.
 
     Model, scores and progress lie in ``output_dir``. A later session that names the same
-    folder goes on where this one stopped, with the same model; without a folder the job
-    starts over in every session.
+    folder goes on where this one stopped, with the same model.
     """
-    root = _root(spark, data_dir, output_dir, "stream_score_events")
+    root = output_dir or fresh_dir(spark, "stream_score_events")
     model, standardizer = stored_baseline(spark, data_dir, f"{root}/model")
     scores_path = f"{root}/scores"
 
-    def merge(batch: DataFrame, _id: int) -> None:
-        latest = current_events(batch.select(EVENT_ID, VERSION, *VALUE_COLUMNS), keep_version=True)
-        upsert_latest(score_records(latest, model, standardizer), scores_path)
+    def add(batch: DataFrame, _id: int) -> None:
+        append_versions(score_records(batch, model, standardizer), scores_path)
 
-    run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), merge, f"{root}/_progress")
+    run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), add, f"{root}/_progress")
     return (
         read_latest(spark, scores_path)
         .filter(F.col("kept"))

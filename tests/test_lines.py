@@ -7,7 +7,7 @@ from sigsift.layout import VALUE_COLUMNS
 from sigsift.operators.merge import read_latest
 from sigsift.plans.ingest import IngestTarget, ingest_lines
 from sigsift.sources.events import read_events_csv
-from sigsift.sources.lines import parse_lines, split_lines
+from sigsift.sources.lines import LINE_KEY, parse_lines, split_lines
 
 # A made-up well-formed event line: label 1 and 28 feature values.
 GOOD = ",".join(["1"] + ["0.5"] * 28)
@@ -70,11 +70,11 @@ def test_ingestion_is_idempotent(spark, scratch_dir):
     target = IngestTarget(os.path.join(scratch_dir, "ingest"))
     lines = _lines(spark, [GOOD, "junk", GOOD.replace("1", "0", 1)])
     ingest_lines(lines, target)
-    first = sorted(read_latest(spark, target.events).collect())
+    first = sorted(read_latest(spark, target.events, LINE_KEY, None).collect())
     # The same file delivered again, twice in one batch, adds nothing.
     ingest_lines(lines.unionByName(lines), target)
-    assert sorted(read_latest(spark, target.events).collect()) == first
-    assert read_latest(spark, target.quarantine).count() == 1
+    assert sorted(read_latest(spark, target.events, LINE_KEY, None).collect()) == first
+    assert read_latest(spark, target.quarantine, LINE_KEY, None).count() == 1
     assert len(first) == 2
 
 

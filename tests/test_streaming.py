@@ -3,11 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import same_rows
 from sigsift.streaming.sources import run_until_caught_up, stream_table
-from sigsift.operators.merge import read_latest, upsert_latest
+from sigsift.operators.merge import append_versions, compact, read_latest
 from sigsift.plans import ingest
 from sigsift.streaming import jobs
 
@@ -54,18 +55,36 @@ def test_stream_prepare_and_score_match_batch(spark, sf001, scratch_dir):
     assert joined.filter(F.abs(F.col("probability") - F.col("b")) > 1e-9).count() == 0
 
 
-def test_upsert_is_order_independent_and_idempotent(spark, scratch_dir):
+def test_appended_versions_are_order_independent_and_idempotent(spark, scratch_dir):
     rows = [(1, 1, 0.1), (1, 2, 0.2), (2, 1, 0.3), (3, 2, 0.4), (3, 1, 0.5)]
     schema = "event_id long, reco_version int, x double"
     a = os.path.join(scratch_dir, "a")
     b = os.path.join(scratch_dir, "b")
-    upsert_latest(spark.createDataFrame(rows, schema), a)
+    append_versions(spark.createDataFrame(rows, schema), a)
     for r in reversed(rows):
-        upsert_latest(spark.createDataFrame([r], schema), b)
-    upsert_latest(spark.createDataFrame(rows[:2], schema), b)
+        append_versions(spark.createDataFrame([r], schema), b)
+    append_versions(spark.createDataFrame(rows[:2], schema), b)
     got_a = sorted(tuple(r) for r in read_latest(spark, a).select("event_id", "reco_version", "x").collect())
     got_b = sorted(tuple(r) for r in read_latest(spark, b).select("event_id", "reco_version", "x").collect())
     assert got_a == got_b == [(1, 2, 0.2), (2, 1, 0.3), (3, 2, 0.4)]
+    compact(spark, b, os.path.join(scratch_dir, "c"))
+    assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "c")).collect()) == got_b
+
+
+def test_a_crash_after_writing_loses_and_repeats_nothing(spark, sf001, scratch_dir, monkeypatch):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _deliver(os.path.join(sf001, "collision_events.parquet"), "collision_events", landing, 3, 0, 3)
+
+    def write_then_fail(rows, path):
+        append_versions(rows, path)
+        raise RuntimeError("stopped before the batch was recorded as done")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "append_versions", write_then_fail)
+        with pytest.raises(Exception, match="stopped before"):
+            jobs.stream_prepare_events(spark, landing, out, max_files_per_trigger=1)
+    resumed = jobs.stream_prepare_events(spark, landing, out, max_files_per_trigger=1)
+    assert same_rows(resumed.collect(), jobs.stream_prepare_events(spark, sf001).collect())
 
 
 def _event_file(path: str, rows: list[tuple[int, int, float]]):
