@@ -12,9 +12,9 @@ would put all of them on one task. Instead:
 1. Rows are counted per (group, distinct score) in one pass over the input;
    map-side combining absorbs ties, so a heavily repeated score costs one row. The
    counts are checkpointed, so the input is read once.
-2. One pass over the counts gathers their number and a quantile sketch of the
-   scores (map-side partial sketches). Only the bucket boundaries reach the driver,
-   and their number is bounded by ``max_buckets``.
+2. The counts are counted, and a quantile sketch of the scores (map-side partial
+   sketches) gives the bucket boundaries. Only these reach the driver: one number
+   per ``rows_per_bucket`` distinct scores.
 3. Each distinct score gets a bucket from those boundaries (a JVM-side binary
    search), so a bucket holds about ``rows_per_bucket`` distinct scores whatever
    the group sizes.
@@ -41,7 +41,6 @@ from pyspark.sql.window import Window
 from sigsift.session import materialize
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 def usable_scores(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -50,24 +49,13 @@ def usable_scores(df: DataFrame, score: str, label: str) -> DataFrame:
     return df.filter(s.isNotNull() & ~F.isnan(s) & y.isNotNull() & ~F.isnan(y))
 
 
-def _bucket_splits(base: DataFrame, rows_per_bucket: int, max_buckets: int) -> list[float] | None:
-    """Score boundaries giving buckets of about ``rows_per_bucket`` rows of ``base``, or None.
-
-    A single aggregate returns the row count and a fixed grid of approximate
-    quantiles; the grid is thinned to the bucket count the row count calls for.
-    """
-    grid = max_buckets
-    probs = ", ".join(repr(i / grid) for i in range(1, grid))
-    row = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"percentile_approx(score, array({probs}), {grid * 8})").alias("q"),
-    ).first()
-    n = row["n"]
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets <= 1 or not row["q"]:
+def _bucket_splits(base: DataFrame, rows_per_bucket: int) -> list[float] | None:
+    """Score boundaries giving buckets of about ``rows_per_bucket`` rows of ``base``, or None."""
+    buckets = math.ceil(base.count() / rows_per_bucket)
+    if buckets <= 1:
         return None
-    step = grid / buckets
-    cuts = sorted({row["q"][int(round(k * step)) - 1] for k in range(1, buckets)})
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(base.agg(F.percentile_approx("score", shares, buckets * 8)).first()[0]))
     return [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
 
 
@@ -77,7 +65,6 @@ def score_ranks(
     label: str = "label",
     by: Sequence[str] = (),
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Per group and distinct score: counts at, and strictly below, that score.
 
@@ -104,7 +91,7 @@ def score_ranks(
     groups = written.select(*by).distinct() if by else df.sparkSession.range(1).select()
     # Few rows still go through the bucketizer (all finite scores in one bucket), so
     # the offsets join below stays an equi-join on a computed key.
-    splits = _bucket_splits(counts, rows_per_bucket, max_buckets) or [-math.inf, sys.float_info.max, math.inf]
+    splits = _bucket_splits(counts, rows_per_bucket) or [-math.inf, sys.float_info.max, math.inf]
     counts = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(counts)
     no_score, none = F.lit(None).cast("double").alias("score"), F.lit(0).cast("long")
     marks = groups.select(*by, no_score, none.alias("pos"), none.alias("neg"), F.lit(-1.0).alias("bucket"))
@@ -199,9 +186,10 @@ def curve_from_ranks(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     t; ``tpr = tp / P`` and ``fpr = fp / N`` (NULL when that class is absent).
     """
     by = list(by)
-    tp = F.col("P") - F.col("pos_below")
-    fp = F.col("N") - F.col("neg_below")
-    at_scores = points.filter(F.col("score").isNotNull()).select(
+    origin = F.col("score").isNull()  # the row without a score that every group has
+    tp = F.when(origin, 0).otherwise(F.col("P") - F.col("pos_below"))
+    fp = F.when(origin, 0).otherwise(F.col("N") - F.col("neg_below"))
+    return points.select(
         *by,
         F.col("score").alias("threshold"),
         tp.alias("tp"),
@@ -209,15 +197,6 @@ def curve_from_ranks(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         _rate(tp, F.col("P")).alias("tpr"),
         _rate(fp, F.col("N")).alias("fpr"),
     )
-    origin = points.filter(F.col("score").isNull()).select(
-        *by,
-        F.lit(None).cast("double").alias("threshold"),
-        F.lit(0).cast("long").alias("tp"),
-        F.lit(0).cast("long").alias("fp"),
-        _rate(F.lit(0), F.col("P")).alias("tpr"),
-        _rate(F.lit(0), F.col("N")).alias("fpr"),
-    )
-    return origin.unionByName(at_scores)
 
 
 def roc_curve(
@@ -241,10 +220,11 @@ def roc_table(
 ) -> DataFrame:
     """ROC points of every group, each row labelled with its group's exact ``auc``.
 
-    The per-group areas are a small aggregate joined back on the group columns.
+    Scores are ranked once and written; the per-group areas are a small aggregate of the
+    ranked points, joined back on the group columns.
     """
     by = list(by)
-    points = score_ranks(df, score, label, by, **bucketing)
+    points = materialize(score_ranks(df, score, label, by, **bucketing), "ranked-scores")
     areas = auc_from_ranks(points, by).select(*by, "auc")
     return curve_from_ranks(points, by).join(areas, by).select(*by, "auc", "threshold", "tp", "fp", "tpr", "fpr")
 

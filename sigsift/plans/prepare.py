@@ -37,9 +37,9 @@ def cleaned_events(events: DataFrame, policy: str = "zero_then_drop") -> DataFra
     return clean(current, policy)
 
 
-def featured_events(events: DataFrame) -> DataFrame:
-    """Cleaned current events with the four physics features appended."""
-    return add_physics_features(cleaned_events(events))
+def featured_events(events: DataFrame, policy: str = "zero_then_drop") -> DataFrame:
+    """Current events cleaned by ``policy``, with the four physics features appended."""
+    return add_physics_features(cleaned_events(events, policy))
 
 
 @dataclass
@@ -72,8 +72,8 @@ class PreparedEvents:
         self.table.unpersist()
 
 
-def prepare_events(events: DataFrame, cols: list[str] | None = None) -> PreparedEvents:
-    """Run the shared preparation over delivered event records.
+def prepare_events(events: DataFrame, cols: list[str] | None = None, policy: str = "zero_then_drop") -> PreparedEvents:
+    """Run the shared preparation over delivered event records, cleaned by ``policy``.
 
     The featured and split rows are written once to the shared checkpoint folder;
     the statistics and the scaled table both read that copy, so the input is
@@ -87,11 +87,11 @@ def prepare_events(events: DataFrame, cols: list[str] | None = None) -> Prepared
     cols = list(cols or FEATURES)
     features = F.array(*[F.col(c).cast("double") for c in cols]).alias("features")
     if EVENT_ID not in events.columns:
-        featured = add_physics_features(clean(events.select(*VALUE_COLUMNS)))
+        featured = add_physics_features(clean(events.select(*VALUE_COLUMNS), policy))
         numbered = materialize(featured.select(F.monotonically_increasing_id().alias(EVENT_ID), LABEL, features))
         base = random_split(numbered, seed=42, key=EVENT_ID).select(EVENT_ID, "split", LABEL, "features")
     else:
-        featured = keyed_split(featured_events(events))
+        featured = keyed_split(featured_events(events, policy))
         base = materialize(featured.select(EVENT_ID, "split", LABEL, features))
     standardizer = fit_standardizer_array(base.filter(F.col("split") == "train"), "features", cols)
     table = standardizer.transform(base, "scaled", source="features")

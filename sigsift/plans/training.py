@@ -41,7 +41,7 @@ def prepared(spark: SparkSession, data_dir: str) -> PreparedEvents:
 
 def fit_model(prep: PreparedEvents, model: str):
     """Fit a preset, or the stacking ensemble, on the prepared train rows."""
-    train = prep.train()
+    train = prep.train().select(LABEL, "scaled")
     if model == STACKING:
         return StackingClassifier().fit(train)
     return fit(train, model, "scaled", LABEL, n_features=len(prep.standardizer.cols))
@@ -189,22 +189,23 @@ def stacking_meta_learner_table(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "meta_feature string, position int, stddev double, importance double")
 
 
-def model_scores(prep: PreparedEvents, models: Sequence[str]) -> DataFrame:
-    """Held-out scores of several models in one long table (model, event_id, label, probability).
+def model_scores(prep: PreparedEvents, models: Sequence[str], score_column: str = "probability") -> DataFrame:
+    """Held-out scores of several models in one long table (model, event_id, label, ``score_column``).
 
     Each model's scores are written to the shared checkpoint folder as soon as it is
     fitted, so the union reads small materialised tables instead of re-running every
     model inside one plan.
     """
     def scored(m: str) -> DataFrame:
-        return materialize(held_out_scores(prep, m).select(F.lit(m).alias("model"), EVENT_ID, LABEL, "probability"))
+        scores = score_model(fit_model(prep, m), prep.test(), [EVENT_ID, LABEL])
+        return materialize(scores.select(F.lit(m).alias("model"), EVENT_ID, LABEL, score_column))
 
     return reduce(DataFrame.unionByName, run_concurrently(scored, models))
 
 
-def compare_models(prep: PreparedEvents, models: Sequence[str]) -> DataFrame:
+def compare_models(prep: PreparedEvents, models: Sequence[str], by_score: str = "probability") -> DataFrame:
     """Exact held-out AUC of each model (model, auc), one ranking job for all of them."""
-    return auc(model_scores(prep, models), "probability", LABEL, ["model"]).select("model", "auc")
+    return auc(model_scores(prep, models, by_score), by_score, LABEL, ["model"]).select("model", "auc")
 
 
 def trained_models_roc_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,20 +219,24 @@ def trained_models_roc_table(spark: SparkSession, data_dir: str) -> DataFrame:
 SUITES = {"ensemble": ENSEMBLE_SUITE, "advanced": ADVANCED_SUITE, "all": ALL_MODELS}
 
 
-def compare(events: DataFrame, suite: str = "all", output_dir: str | None = None) -> DataFrame:
+def compare(
+    events: DataFrame, suite: str = "all", output_dir: str | None = None, policy: str = "zero_then_drop", by_score: str = "probability"
+) -> DataFrame:
     """Prepare delivered events once, fit a suite of models and report held-out AUC.
 
     ``suite`` is ``ensemble`` (baseline GBT, random forest, stacking), ``advanced``
     (neural network, weighted GBT, tuned GBT) or ``all`` (the six, ranked, with their
     suite tag). The table is written as one CSV file with a header under
     ``output_dir`` (replacing earlier output) and returned as read back. Works on any
-    event frame, keyed event records or a plain event file.
+    event frame, keyed event records or a plain event file. ``policy`` chooses how missing
+    values are cleaned. ``by_score`` is what models are ranked on, ``probability`` or
+    ``raw_score``.
     """
     spark = events.sparkSession
     models = SUITES[suite]
-    prep = prepare_events(events).persist()
+    prep = prepare_events(events, policy=policy).persist()
     try:
-        by_model = {r["model"]: r["auc"] for r in compare_models(prep, models).collect()}
+        by_model = {r["model"]: r["auc"] for r in compare_models(prep, models, by_score).collect()}
     finally:
         prep.unpersist()
     path = output_dir or fresh_dir(spark, f"{suite}_model_suite")

@@ -70,16 +70,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_concurrently(fn, items, max_workers: int | None = None) -> list:
+def run_concurrently(fn, items, max_workers: int = 4) -> list:
     """``[fn(x) for x in items]`` with the calls submitted as concurrent Spark jobs.
 
     Independent model fits issue many small jobs each; running them side by side
-    keeps executors busy between one fit's stages. Results keep the input order.
+    keeps executors busy between one fit's stages. At most ``max_workers`` run at a time,
+    which bounds the training rows they cache. Results keep the input order.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     items = list(items)
     if len(items) <= 1:
         return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=max_workers or len(items)) as pool:
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
         return list(pool.map(fn, items))

@@ -4,6 +4,7 @@ Scores depend on training, so these tests check properties: parameters, ranges,
 row counts, planted signal and AUC floors, not exact values.
 """
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,7 @@ def test_split_is_keyed_and_test_rows_never_touch_the_scaler(spark, prep, sf001)
     scaled = prep.train().select([F.col("scaled")[i].alias(c) for i, c in enumerate(FEATURES)])
     stats = scaled.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)]).first()
     assert all(abs(v) < 1e-9 for v in stats)
+    assert list(scaled.agg(*[F.stddev_samp(c) for c in FEATURES]).first()) == pytest.approx([1.0] * len(FEATURES))
 
 
 def test_baseline_gbt_scores_and_importances(spark, prep):
@@ -90,11 +92,28 @@ def test_stacking_meta_features_are_each_bases_own_scores(spark, prep):
     assert auc(scored, "probability", "label").first().auc > 0.65
 
 
-def test_fit_logistic_coefficients_shape(spark, sf001):
-    coefs = training.fit_logistic_table(spark, sf001).collect()
-    assert len(coefs) == 33
-    assert {r.term for r in coefs} == {"intercept", *FEATURES}
-    assert sorted(r.position for r in coefs) == list(range(-1, 32))
+def test_logistic_coefficients_equal_the_exact_minimiser(spark, prep, sf001):
+    coefs = {r.position: r for r in training.fit_logistic_table(spark, sf001).collect()}
+    assert [coefs[i].term for i in range(-1, 32)] == ["intercept", *FEATURES]
+    rows = prep.train().select("label", "scaled").toPandas()
+    x = np.column_stack([np.ones(len(rows)), np.stack(rows["scaled"])])
+    weights, ridge = np.zeros(33), 0.01 * np.diag([0.0] + [1.0] * 32)
+    for _ in range(20):  # Newton's method on mean log-loss plus 0.01 / 2 times the squared weights
+        p = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (p - rows["label"].to_numpy()) / len(x) + ridge @ weights
+        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + ridge, slope)
+    assert [coefs[i].coefficient for i in range(-1, 32)] == pytest.approx(weights.tolist(), abs=0.01)
+
+
+def test_boosted_trees_rank_alike_on_raw_scores_and_probabilities(prep):
+    raw, probability = (training.compare_models(prep, ["gbt_baseline"], by).first().auc for by in ("raw_score", "probability"))
+    assert raw == pytest.approx(probability, abs=1e-6)
+
+
+def test_mean_policy_keeps_events_with_missing_features(spark, prep, sf001):
+    kept = prepare_events(read_collision_events(spark, sf001), policy="mean").table
+    assert kept.count() > prep.table.count()
+    assert kept.where(F.exists("features", lambda v: v.isNull() | F.isnan(v) | (v == -999.0))).count() == 0
 
 
 def test_keyless_event_file_runs_the_whole_workflow(spark, sf001, scratch_dir):

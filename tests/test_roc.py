@@ -63,7 +63,7 @@ def test_bucketed_ranking_equals_brute_force(spark):
             rows.append((g, y, s))
     df = _frame(spark, rows, by=True)
     # Force many buckets so running counts cross bucket boundaries.
-    out = {r.g: r.auc for r in auc(df, "score", "label", ["g"], rows_per_bucket=40, max_buckets=64).collect()}
+    out = {r.g: r.auc for r in auc(df, "score", "label", ["g"], rows_per_bucket=40).collect()}
     for g in ("a", "b", "c"):
         assert out[g] == pytest.approx(_brute([(y, s) for gg, y, s in rows if gg == g]), abs=1e-12)
     one = {r.g: r.auc for r in auc(df, "score", "label", ["g"]).collect()}
@@ -73,7 +73,7 @@ def test_bucketed_ranking_equals_brute_force(spark):
 def test_curve_is_monotone_and_trapezoid_equals_auc(spark):
     rng = random.Random(3)
     rows = [("m", float(rng.random() < 0.4), round(rng.random(), 2)) for _ in range(500)]
-    table = roc_table(_frame(spark, rows, by=True), "score", "label", ["g"], rows_per_bucket=50, max_buckets=32)
+    table = roc_table(_frame(spark, rows, by=True), "score", "label", ["g"], rows_per_bucket=50)
     pts = sorted(((r.fpr, r.tpr) for r in table.collect()))
     area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
     assert pts[0] == (0.0, 0.0) and pts[-1] == (1.0, 1.0)
