@@ -5,6 +5,8 @@ Different ones are compared by their sets of five-word shingles: MinHash values
 into bands, as many as it takes to catch 99.5 % of pairs with a Jaccard similarity of 0.8;
 paragraphs that share a band are verified by their exact similarity, and verified links are
 closed into classes by connected components. Each class keeps its first paragraph.
+
+Passages that repeat inside longer lines, or broken over shorter ones, are added to these.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sigsift.llm.components import connected_components
 from sigsift.llm.frames import read_table, text_of
+from sigsift.llm.passages import repeated_passages
 from sigsift.session import materialize
 
 SHINGLE_WORDS = 5
@@ -144,6 +147,17 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
     )
 
 
+def repeated_text(docs: DataFrame) -> DataFrame:
+    """:func:`repeated_paragraphs`, and the :func:`repeated_passages` that no such paragraph holds.
+
+    Spans may overlap. What is removed always stands at an earlier place that keeps it.
+    """
+    lines = materialize(repeated_paragraphs(docs), "repeated-lines")
+    held = lines.select(F.col("doc_id").alias("line_doc"), F.col("start").alias("line_start"), F.col("end").alias("line_end"), F.col("removed").alias("line_removed"))
+    inside = (F.col("start") >= F.col("line_start")) & (F.col("end") <= F.col("line_end")) & (F.col("removed") == F.col("line_removed"))
+    return lines.unionByName(repeated_passages(docs).join(held, (F.col("doc_id") == F.col("line_doc")) & inside, "left_anti"))
+
+
 def document_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated paragraphs of the ``documents`` table, with the one that each class keeps."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Repeated paragraphs and passages of the ``documents`` table, with the place that keeps each."""
+    return repeated_text(read_table(spark, data_dir, "documents"))
