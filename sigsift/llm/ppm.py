@@ -1,7 +1,7 @@
 """Scores texts with prediction by partial matching (PPM), trained on the corpus itself.
 
-A byte is predicted from the up to five bytes in front of it, back to the blank before the
-word. Where training never saw the byte in that context, the model pays for an escape
+A byte is predicted from the up to five bytes in front of it, across words, so the order of
+words counts. Where training never saw the byte in that context, the model pays for an escape
 (method C: as likely as there are distinct bytes in the context) and goes on with the next
 shorter context, leaving out the bytes that the longer one has already ruled out. A text is
 its lower-cased words, each closed by a blank, and an end mark.
@@ -16,7 +16,7 @@ whole vocabulary or trie.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -37,12 +37,27 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def predictions(token: bytes) -> list[bytes]:
-    """What PPM predicts for one token: each context with the byte that follows it."""
-    if token == END:
-        return [b" \n"]
-    padded = b" " + token + b" "
-    return [padded[max(0, i - ORDER) : i + 1] for i in range(1, len(padded))]
+def predictions(tokens: list[bytes]) -> np.ndarray:
+    """What PPM predicts for a text: each byte after its context, packed into one number.
+
+    The lower six bytes hold the context and the byte, the one above them their length.
+    """
+    text = np.frombuffer(b" " + b" ".join(tokens), dtype=np.uint8).astype(np.uint64)
+    numbers = text | np.minimum(np.arange(1, len(text) + 1), ORDER + 1).astype(np.uint64) << np.uint64(8 * (ORDER + 1))
+    for back in range(1, ORDER + 1):
+        numbers[back:] |= text[:-back] << np.uint64(8 * back)
+    return numbers[1:]
+
+
+def unpacked(numbers: np.ndarray) -> list[bytes]:
+    """The bytes of packed predictions."""
+    raw = numbers.astype(">u8").tobytes()
+    return [raw[end - raw[end - ORDER - 2] : end] for end in range(8, len(raw) + 1, 8)]
+
+
+def packed(keys: Iterable[bytes]) -> np.ndarray:
+    """The reverse of :func:`unpacked`."""
+    return np.frombuffer(b"".join(len(k).to_bytes(2) + k.rjust(ORDER + 1, b"\0") for k in keys), dtype=">u8").astype(np.uint64)
 
 
 class Trie:
@@ -84,31 +99,34 @@ class Trie:
 def block_needs(docs: pd.DataFrame) -> pd.DataFrame:
     """Distinct words (kind 0) and predictions (kind 1) of a block with their training counts."""
     trained, held_out = Counter(), set()
+    found: dict[bool, list[np.ndarray]] = {False: [np.array([], dtype=np.uint64)], True: [np.array([], dtype=np.uint64)]}
     for text, held in zip(docs["text"], docs["held_out"], strict=True):
-        (held_out if held else trained).update(tokens_of(text))
+        tokens = tokens_of(text)
+        (held_out if held else trained).update(tokens)
+        found[bool(held)].append(predictions(tokens))
     words = trained | dict.fromkeys(held_out - trained.keys(), 0)
-    needed: dict[bytes, int] = defaultdict(int)
-    for word, n in words.items():
-        for prediction in predictions(word):
-            needed[prediction] += n
-    n_words, keys = len(words), [*words, *needed]
-    kinds = np.repeat([0, 1], [n_words, len(needed)])
-    return pd.DataFrame({"block": docs["block"].iloc[0], "kind": kinds, "key": keys, "n": [*words.values(), *needed.values()]})
+    learned, counts = np.unique(np.concatenate(found.pop(False)), return_counts=True)
+    asked = np.setdiff1d(np.concatenate(found.pop(True)), learned)
+    keys = [*words, *unpacked(learned), *unpacked(asked)]
+    kinds = np.repeat([0, 1], [len(words), len(learned) + len(asked)])
+    n = np.r_[np.fromiter(words.values(), np.int64, len(words)), counts, np.zeros(len(asked), dtype=np.int64)]
+    return pd.DataFrame({"block": docs["block"].iloc[0], "kind": kinds, "key": keys, "n": n})
 
 
 def block_scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """Sums over the tokens of each document of a block, from the values of all it needs."""
+    """Sums over the tokens and bytes of each document of a block, from the values of all it needs."""
     is_word = (answers["kind"] == 0).to_numpy()
     keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
-    logs = dict(zip(keys[~is_word], values[~is_word], strict=True))
+    known = packed(keys[~is_word])
+    order = np.argsort(known)
+    known, logs = known[order], values[~is_word][order]
     number = {word: i for i, word in enumerate(keys[is_word])}
     counts = np.log10(values[is_word] + 1)
-    scores = np.fromiter((sum(map(logs.__getitem__, predictions(w))) for w in number), float, len(number))
     rows = []
     for doc_id, held, text in zip(docs["doc_id"], docs["held_out"], docs["text"], strict=True):
         tokens = tokens_of(text)
         at = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
-        rows.append((doc_id, held, len(at), int((counts[at] > 0).sum()), counts[at].sum(), scores[at].sum()))
+        rows.append((doc_id, held, len(at), int((counts[at] > 0).sum()), counts[at].sum(), logs[np.searchsorted(known, predictions(tokens))].sum()))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
 

@@ -9,13 +9,19 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sigsift.llm.ppm import ORDER, document_scores, predictions, score_texts, tokens_of
+from sigsift.llm.ppm import ORDER, document_scores, packed, score_texts, tokens_of, unpacked
+from sigsift.llm.ppm import predictions as packed_predictions
+
+
+def predictions(tokens: list[bytes]) -> list[bytes]:
+    text = b" " + b" ".join(tokens)
+    return [text[max(0, i - ORDER) : i + 1] for i in range(1, len(text))]
 
 
 def direct_model(texts: list[str]):
     counts: dict[bytes, Counter] = defaultdict(Counter)
     for text in texts:
-        for prediction in (p for token in tokens_of(text) for p in predictions(token)):
+        for prediction in predictions(tokens_of(text)):
             for start in range(len(prediction)):
                 counts[prediction[start:-1]][prediction[-1]] += 1
 
@@ -46,8 +52,10 @@ def test_scores_by_definition(spark):
         tokens = tokens_of(texts[r.doc_id] or "")
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 3 == 2, len(tokens), sum(t in words for t in tokens), n)
         assert r.base_score == pytest.approx(sum(math.log10((words[t] + 1) / (n + v + 1)) for t in tokens))
-        assert r.score == pytest.approx(sum(math.log10(model(p[:-1], p[-1])) for t in tokens for p in predictions(t)))
-    assert all(len(p) <= ORDER + 1 for p in predictions(b"abcdefghij"))
+        assert r.score == pytest.approx(sum(math.log10(model(p[:-1], p[-1])) for p in predictions(tokens)))
+    for tokens in ([b"\n"], [b"abcdefghij", b"\0x", b"\n"]):
+        numbers = packed_predictions(tokens)
+        assert unpacked(numbers) == predictions(tokens) and (packed(unpacked(numbers)) == numbers).all()
     assert score_texts(frame.limit(0), F.lit(False)).count() == 0
 
 
@@ -55,3 +63,11 @@ def test_held_out_text_compresses(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.octet_length("text").alias("n_bytes"))
     held = document_scores(spark, sf001).where("held_out").join(docs, "doc_id").agg(F.sum("score"), F.sum("n_bytes")).first()
     assert -held[0] / math.log10(2) / held[1] < 3  # bits per byte
+
+
+def test_order_of_words_counts(spark):
+    prose = "the cat sat on the mat and the dog lay by the door"
+    shuffled = "door the the by mat lay sat the dog and cat on the"
+    frame = spark.createDataFrame([*((i, prose) for i in range(20)), (100, prose), (101, shuffled)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(frame, F.col("doc_id") >= 100).collect()}
+    assert score[100] > score[101] + 5
