@@ -26,7 +26,7 @@ from sigsift.session import materialize
 
 WINDOW_WORDS = 12
 LIFT = 8.0  # how many times more common a word must be in toxic documents
-COMMON = 0.05  # the least share of toxic documents that must use a piece
+LEAST_USES = 10  # in toxic documents, for a piece to count; not a share, so that small languages keep theirs
 PIECE_BYTES = (5, 6, 7, 8)
 
 
@@ -39,7 +39,7 @@ class ToxicityModel:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
-def overused_pieces(words: pd.DataFrame, n_toxic: int, n_ordinary: int, most: int = 64) -> list[bytes]:
+def overused_pieces(words: pd.DataFrame, n_toxic: int, n_ordinary: int) -> list[bytes]:
     """Pieces of words that mark toxic text, from a table of word, toxic and ordinary document counts.
 
     Words found in three toxic documents or more, LIFT times as often as in ordinary ones,
@@ -57,10 +57,8 @@ def overused_pieces(words: pd.DataFrame, n_toxic: int, n_ordinary: int, most: in
     toxic, ordinary = (words.loc[words[c] > 0, "word"] for c in ("toxic", "ordinary"))
     text_toxic, text_ordinary = (f" {'  '.join(v)} ".encode() for v in (toxic, ordinary))
     kept: list[bytes] = []
-    for piece, _ in sorted(support.most_common(1500), key=lambda item: (-item[1] * (len(item[0]) - 3), item[0])):
-        if len(kept) == most:
-            break
-        if support[piece] < COMMON * n_toxic or any(piece[1:] in k or piece[:-1] in k or k in piece for k in kept):
+    for piece, _ in sorted(((p, n) for p, n in support.items() if n >= LEAST_USES), key=lambda item: (-item[1] * (len(item[0]) - 3), item[0])):
+        if any(piece[1:] in k or piece[:-1] in k or k in piece for k in kept):
             continue
         if text_toxic.count(piece) * len(ordinary) > LIFT * (text_ordinary.count(piece) + 0.5) * len(toxic):
             kept.append(piece)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sigsift.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, toxicity
+import pandas as pd
+
+from sigsift.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, overused_pieces, toxicity
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -30,3 +32,11 @@ def test_odd_rows(spark):
 def test_training_without_labels(spark):
     model = fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert isinstance(model, ToxicityModel)
+
+
+def test_small_language_keeps_its_pieces():
+    # Made-up counts: one insult of a large language, one of a language with few documents.
+    plain = [(f"w{i}", 0, 5) for i in range(500)]
+    words = pd.DataFrame([("blockhead", 400, 0), ("zopenco", 15, 0), *plain], columns=["word", "toxic", "ordinary"])
+    pieces = overused_pieces(words, 415, 4000)
+    assert any(p in b" blockhead " for p in pieces) and any(p in b" zopenco " for p in pieces)
