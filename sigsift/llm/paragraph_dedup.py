@@ -27,7 +27,7 @@ from sigsift.session import materialize
 
 SHINGLE_WORDS = 5
 ROWS_PER_BAND = 4
-PARAGRAPH_SCHEMA = "doc_id long, paragraph int, start int, end int, content binary, bands array<long>"
+PARAGRAPH_SCHEMA = "doc_id long, version long, paragraph int, start int, end int, content binary, bands array<long>"
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_PER_BAND) -> int:
@@ -105,15 +105,16 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
     """
     n_bands = bands_for(similarity, recall)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("text"))  # a doc_id may come with several texts
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in PARAGRAPH_SCHEMA.split(", ")]
         for batch in batches:
-            rows = [(d, *p) for d, t in zip(batch["doc_id"], batch["text"], strict=True) for p in paragraphs_of(t, min_words, n_bands)]
+            rows = [(d, v, *p) for d, v, t in zip(batch["doc_id"], batch["version"], batch["text"], strict=True) for p in paragraphs_of(t, min_words, n_bands)]
             yield pd.DataFrame(rows, columns=names)
 
     paragraphs = materialize(texts.mapInPandas(cut, PARAGRAPH_SCHEMA), "paragraphs")
-    place = F.struct("doc_id", "paragraph", "start", "end")
+    place = F.struct("doc_id", "paragraph", "start", "end", "version")
     contents = paragraphs.groupBy("content").agg(F.min(F.struct(place.alias("place"), "bands")).alias("first"))
     keyed = contents.select("content", "first.place", F.explode("first.bands").alias("band"))
     shared = keyed.groupBy("band").count().where("count > 1").select("band")
@@ -121,7 +122,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
 
     wanted = candidates.select("content", "place.*").distinct()
     line = F.expr("substring(text, start + 1, end - start)")
-    lines = texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("content", line.alias("line"))
+    lines = texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"]).select("content", line.alias("line"))
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         band, members = None, []

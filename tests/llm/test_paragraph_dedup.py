@@ -45,3 +45,11 @@ def test_classes_match_all_pairs(spark):
     assert all(r.removed == ((r.doc_id, r.paragraph) != (r.kept_doc_id, r.kept_paragraph)) for r in found)
     assert all(shingle_set(docs[r.doc_id][r.start : r.end]) == lines[r.doc_id, r.paragraph] for r in found)
     assert repeated_paragraphs(frame.limit(0)).count() == 0
+
+
+def test_doc_id_with_several_texts(spark):
+    lines = [[f"w{i}x{n}" for n in range(100)] for i in range(6)]
+    near = [[*line[:50], "changed", *line[51:]] for line in lines]
+    rows = [(1, "title\n" * i + " ".join(line)) for i, line in enumerate(lines)] + [(10 + i, " ".join(line)) for i, line in enumerate(near)]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept_doc_id, r.kept_paragraph) for r in found if r.removed} == {(10 + i, 1, i) for i in range(6)}
