@@ -32,6 +32,17 @@ def crc32_mod(column: str, divisor: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
+def first_in_hash_order(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Rows with the ``max_rows`` smallest distinct hashes of ``key``: a sample that survives reruns.
+
+    Only hashes are sorted, so other columns, such as long texts, stay where they are. Rows
+    with equal keys come together.
+    """
+    hashes = df.select(F.xxhash64(key).alias("h")).distinct().orderBy("h").limit(max_rows)
+    last = hashes.agg(F.max("h")).first()[0]
+    return df.where(F.xxhash64(key) <= F.lit(last).cast("long"))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` (narrow) rows, else as it is.
 
