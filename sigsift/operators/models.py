@@ -159,14 +159,19 @@ def score(model, df: DataFrame, features_col: str = "scaled", keep: Sequence[str
     )
 
 
-def positive_probability(model, df: DataFrame, output: str, features_col: str = "scaled") -> DataFrame:
-    """Append only the positive-class probability of ``model`` as ``output``.
+SCORE_VECTORS = {"probability": "probability", "raw_score": "rawPrediction"}
+
+
+def positive_score(
+    model, df: DataFrame, output: str, features_col: str = "scaled", by_score: str = "probability"
+) -> DataFrame:
+    """Append only the positive-class probability or raw score of ``model`` as ``output``.
 
     The model's own output columns are dropped again, so several models can be
     chained over one frame without a join.
     """
     scored = model.transform(with_vector(df, features_col))
-    return scored.withColumn(output, vector_element("probability", 1)).drop(_VECTOR, *_OUTPUTS)
+    return scored.withColumn(output, vector_element(SCORE_VECTORS[by_score], 1)).drop(_VECTOR, *_OUTPUTS)
 
 
 def save_fitted(model, path: str) -> str:

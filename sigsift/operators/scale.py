@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +40,6 @@ def assemble(df: DataFrame, cols: list[str] | None = None, output: str = "featur
     return df.withColumn(output, F.array(*items))
 
 
-def to_vector(df: DataFrame, array_col: str, output: str) -> DataFrame:
-    """MLlib vector view of an ``array<double>`` column (a JVM-side conversion)."""
-    return df.withColumn(output, array_to_vector(F.col(array_col)))
-
-
 def feature_stats_frame(train: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per feature: ``feature``, ``position``, ``mean`` and ``stddev``.
 

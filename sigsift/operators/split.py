@@ -6,13 +6,14 @@ runs, partitionings and engines and survive recomputation after a lost executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsift.functions.draws import hash_uniform, keyed_uniform
 from sigsift.layout import EVENT_ID
 
 SPLIT_SALT = "split42"
+FOLD_SALT = "fold42"
 
 
 def cap_rows(df: DataFrame, n: int = 500_000, order_by: list[str] | None = None) -> DataFrame:
@@ -70,10 +71,6 @@ def random_split(
     )
 
 
-def split_sizes(df: DataFrame, split: str = "split") -> DataFrame:
-    """One row with ``n_rows``, ``n_train`` and ``n_test`` from one aggregate."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(split) == "train").alias("n_train"),
-        F.count_if(F.col(split) == "test").alias("n_test"),
-    )
+def fold_of(key: str = EVENT_ID, folds: int = 5, salt: str = FOLD_SALT) -> Column:
+    """Fold 0 to ``folds - 1`` of a row, about equally many rows each, from its key alone."""
+    return F.floor(keyed_uniform(key, salt) * folds).cast("int")

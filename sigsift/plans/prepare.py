@@ -59,6 +59,10 @@ class PreparedEvents:
     def test(self) -> DataFrame:
         return self.table.filter(F.col("split") == "test")
 
+    def persist_scaled(self) -> "PreparedEvents":
+        """These events without the unscaled features, which models don't read, and persisted."""
+        return PreparedEvents(self.table.drop("features"), self.standardizer).persist()
+
     def persist(self) -> "PreparedEvents":
         """Keep the table for reuse by several fits (memory, spilling to disk).
 

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from sigsift.layout import EVENT_ID, LABEL
 from sigsift.operators.models import fit, score
 from sigsift.operators.roc import auc, roc_table
-from sigsift.operators.stacking import DEFAULT_BASES, StackingClassifier, StackingModel, meta_feature_frame
+from sigsift.operators.stacking import DEFAULT_BASES, StackingClassifier, StackingModel, add_base_scores
 from sigsift.plans.prepare import PreparedEvents, prepare_events
 from sigsift.plans.scores import rank_models
 from sigsift.session import fresh_dir, materialize, run_concurrently
@@ -36,7 +36,7 @@ SCORED_COLUMNS = [EVENT_ID, LABEL, "probability", "prediction"]
 
 def prepared(spark: SparkSession, data_dir: str) -> PreparedEvents:
     """Prepared events of ``data_dir``, persisted for reuse by several fits."""
-    return prepare_events(read_collision_events(spark, data_dir)).persist()
+    return prepare_events(read_collision_events(spark, data_dir)).persist_scaled()
 
 
 def fit_model(prep: PreparedEvents, model: str):
@@ -171,8 +171,7 @@ def stacking_meta_features_table(spark: SparkSession, data_dir: str) -> DataFram
     prep = prepared(spark, data_dir)
     bases = StackingClassifier().fit_bases(prep.train())
     prep.unpersist()
-    partial = StackingModel(bases, None, None)
-    out = meta_feature_frame(partial, prep.table, [EVENT_ID, "split", LABEL])
+    out = add_base_scores(prep.table, bases)
     return out.select(EVENT_ID, "split", LABEL, "rf_prob", "gbt_prob", "lr_prob")
 
 
@@ -189,23 +188,25 @@ def stacking_meta_learner_table(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "meta_feature string, position int, stddev double, importance double")
 
 
-def model_scores(prep: PreparedEvents, models: Sequence[str], score_column: str = "probability") -> DataFrame:
-    """Held-out scores of several models in one long table (model, event_id, label, ``score_column``).
+def model_scores(prep: PreparedEvents, models: Sequence[str], fitted: dict[str, object] | None = None) -> DataFrame:
+    """Held-out scores of several models in one long table (model, event_id, label, raw_score, probability).
 
     Each model's scores are written to the shared checkpoint folder as soon as it is
     fitted, so the union reads small materialised tables instead of re-running every
-    model inside one plan.
+    model inside one plan. ``fitted`` holds models that need no fitting, by name.
     """
+    ready = fitted or {}
+
     def scored(m: str) -> DataFrame:
-        scores = score_model(fit_model(prep, m), prep.test(), [EVENT_ID, LABEL])
-        return materialize(scores.select(F.lit(m).alias("model"), EVENT_ID, LABEL, score_column))
+        scores = score_model(ready.get(m) or fit_model(prep, m), prep.test(), [EVENT_ID, LABEL])
+        return materialize(scores.select(F.lit(m).alias("model"), EVENT_ID, LABEL, "raw_score", "probability"))
 
     return reduce(DataFrame.unionByName, run_concurrently(scored, models))
 
 
 def compare_models(prep: PreparedEvents, models: Sequence[str], by_score: str = "probability") -> DataFrame:
     """Exact held-out AUC of each model (model, auc), one ranking job for all of them."""
-    return auc(model_scores(prep, models, by_score), by_score, LABEL, ["model"]).select("model", "auc")
+    return auc(model_scores(prep, models), by_score, LABEL, ["model"]).select("model", "auc")
 
 
 def trained_models_roc_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +235,7 @@ def compare(
     """
     spark = events.sparkSession
     models = SUITES[suite]
-    prep = prepare_events(events, policy=policy).persist()
+    prep = prepare_events(events, policy=policy).persist_scaled()
     try:
         by_model = {r["model"]: r["auc"] for r in compare_models(prep, models, by_score).collect()}
     finally:
