@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sigsift.functions.physics import class_weight
 from sigsift.layout import EVENT_ID, FEATURES, LABEL, RAW_FEATURES, VALUE_COLUMNS
 from sigsift.operators.clean import (
+    clean,
     column_means,
     drop_incomplete,
     fill_constant,
@@ -20,6 +21,8 @@ from sigsift.operators.clean import (
     missing_value_report,
     null_sentinel,
 )
+from sigsift.operators.drift import distribution_distance
+from sigsift.operators.features import add_physics_features
 from sigsift.operators.scale import assemble, feature_stats_frame
 from sigsift.operators.split import SPLIT_SALT, cap_rows, keyed_split, random_split
 from sigsift.operators.versions import current_events
@@ -190,6 +193,17 @@ def late_arrivals_by_run_table(spark: SparkSession, data_dir: str, late_after_ho
     )
 
 
+def feature_drift_by_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector run and feature: cleaned events and how far the run lies from all runs.
+
+    The distance is the largest difference between the cumulative shares of the run's values
+    and of all values, from 0 (alike) towards 1.
+    """
+    values = current_events(_events(spark, data_dir), [EVENT_ID, "run_number", *VALUE_COLUMNS])
+    featured = add_physics_features(clean(values))
+    return distribution_distance(featured, "run_number", FEATURES).withColumnRenamed("n_rows", "n_events")
+
+
 # ---------------------------------------------------------------- result SQL
 
 _VALUES = ", ".join(VALUE_COLUMNS)
@@ -297,3 +311,28 @@ SELECT run_number, count(*) AS n_records, count(DISTINCT event_id) AS n_events,
   max(delay_hours) AS max_delay_hours
 FROM d GROUP BY run_number
 """
+
+# Every run's share of values up to x against the share of all runs, at every value x there is.
+FEATURE_DRIFT_BY_RUN_SQL = f"""
+WITH current AS (
+  SELECT run_number, event_id, {_FILLED} FROM collision_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY reco_version DESC) = 1
+), featured AS (SELECT *, {_DERIVED} FROM current WHERE NOT ({_HAS_SENTINEL})),
+long AS ({" UNION ALL ".join(f"SELECT run_number, '{c}' AS feature, {c}::DOUBLE AS x FROM featured" for c in FEATURES)}),
+present AS (SELECT * FROM long WHERE NOT (isnan(x) OR CAST(x AS VARCHAR) LIKE '%nan')),
+counts AS (SELECT run_number, feature, x, count(*) AS n FROM present GROUP BY ALL),
+grid AS (
+  SELECT r.run_number, v.feature, v.x, v.n AS n_all, coalesce(c.n, 0) AS n_run
+  FROM (SELECT DISTINCT run_number, feature FROM present) r
+  JOIN (SELECT feature, x, sum(n) AS n FROM counts GROUP BY ALL) v USING (feature)
+  LEFT JOIN counts c ON c.run_number = r.run_number AND c.feature = v.feature AND c.x = v.x
+), shares AS (
+  SELECT run_number, feature, abs(
+    sum(n_run) OVER w / sum(n_run) OVER (PARTITION BY run_number, feature)
+    - sum(n_all) OVER w / sum(n_all) OVER (PARTITION BY run_number, feature)) AS gap
+  FROM grid WINDOW w AS (PARTITION BY run_number, feature ORDER BY x)
+)
+SELECT run_number, feature, any_value(n_events) AS n_events, max(gap) AS distance
+FROM (SELECT run_number, feature, count(*) AS n_events FROM long GROUP BY ALL) LEFT JOIN shares USING (run_number, feature)
+GROUP BY ALL
+"""
