@@ -20,11 +20,12 @@ def cap_rows(df: DataFrame, n: int = 500_000, order_by: list[str] | None = None)
     """At most ``n`` rows, unchanged; any rows unless ``order_by`` fixes which.
 
     Spark takes up to ``n`` rows per partition and then ``n`` overall, so no row
-    appears more often than in the input.
+    appears more often than in the input. The kept rows pass through one task on the way,
+    so ``n`` must stay modest; they are spread again for what follows.
     """
     if order_by:
         df = df.orderBy(*order_by)
-    return df.limit(n)
+    return df.limit(n).repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def keyed_split(

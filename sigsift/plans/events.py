@@ -27,6 +27,7 @@ from sigsift.operators.scale import assemble, feature_stats_frame
 from sigsift.operators.split import SPLIT_SALT, cap_rows, keyed_split, random_split
 from sigsift.operators.versions import current_events
 from sigsift.plans.prepare import cleaned_events, featured_events, prepare_events
+from sigsift.session import materialize
 from sigsift.sources.events import read_collision_events
 
 
@@ -63,7 +64,8 @@ def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_feature_means_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean policy: sentinels are missing, unlabelled events dropped, gaps take column means."""
-    return impute_mean(_current_values(spark, data_dir), RAW_FEATURES)
+    current = materialize(_current_values(spark, data_dir), "current-events")  # read for the means and for the result
+    return impute_mean(current, RAW_FEATURES)
 
 
 def missing_value_report_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Raw lines arrive as (source_file, line_no, line) rows. Ingestion classifies every
 line, writes good lines as typed rows to the event table and bad lines with their
-reason to a quarantine table. Both tables are keyed by (source_file, line_no), appended to
-and read with one row per key, so loading a re-delivered file, or rerunning a load
-interrupted at any point, shows no line twice.
+reason to a quarantine table. Both tables are keyed by (source_file, line_no) and only get lines
+they lack, so loading a re-delivered file, or rerunning a load interrupted at any point, adds
+no line twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.layout import VALUE_COLUMNS
-from sigsift.operators.merge import append_versions, read_latest
+from sigsift.operators.merge import append, missing_rows, read_latest
 from sigsift.session import fresh_dir
 from sigsift.sources.events import read_collision_events, read_event_lines
 from sigsift.sources.lines import LINE_KEY, line_reason, parse_lines, typed_values, with_fields
@@ -38,10 +38,12 @@ class IngestTarget:
 
 
 def ingest_lines(lines: DataFrame, target: IngestTarget, columns: list[str] | None = None) -> None:
-    """Classify raw lines and append good rows and quarantined lines to the target.
+    """Classify the raw lines that the target lacks and add them to its good rows or its quarantine.
 
     The classified frame is persisted so both outputs read the input once.
     """
+    for table in (target.events, target.quarantine):
+        lines = missing_rows(lines, table, LINE_KEY, None)
     columns = columns or VALUE_COLUMNS
     classified = with_fields(lines).withColumn("__reason", line_reason(len(columns)))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -50,8 +52,8 @@ def ingest_lines(lines: DataFrame, target: IngestTarget, columns: list[str] | No
         bad = classified.filter(F.col("__reason").isNotNull()).select(
             *LINE_KEY, "line", F.col("__reason").alias("reason")
         )
-        append_versions(good, target.events)
-        append_versions(bad, target.quarantine)
+        append(good, target.events)
+        append(bad, target.quarantine)
     finally:
         classified.unpersist()
 
@@ -85,7 +87,7 @@ def upsert_event_versions(spark: SparkSession, data_dir: str, output_dir: str |
     """
     path = output_dir or fresh_dir(spark, "current_events")
     events = read_collision_events(spark, data_dir)
-    append_versions(events, path)
+    append(missing_rows(events, path), path)
     return read_latest(spark, path).select(*events.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from sigsift.operators.roc import auc, binned_auc, roc_curve, roc_table, usable_scores
 from sigsift.operators.scale import fit_standardizer
-from sigsift.session import fresh_dir
+from sigsift.session import fresh_dir, materialize
 from sigsift.sources.events import read_model_scores
 from sigsift.sources.results import read_csv_report, write_csv
 
@@ -94,12 +94,10 @@ def auc_raw_vs_probability_table(spark: SparkSession, data_dir: str) -> DataFram
         F.expr("stack(2, 'probability', probability, 'raw_score', raw_score) as (score_column, score)"),
     )
     areas = auc(long, "score", "label", ["scoring_run", "model", "score_column"])
-    pairs = rows.select("scoring_run", "model").distinct()
-    wide = areas.groupBy("scoring_run", "model").agg(
+    out = areas.groupBy("scoring_run", "model").agg(
         F.max(F.when(F.col("score_column") == "probability", F.col("auc"))).alias("auc_probability"),
         F.max(F.when(F.col("score_column") == "raw_score", F.col("auc"))).alias("auc_raw"),
     )
-    out = pairs.join(wide, ["scoring_run", "model"], "left")
     return out.select(
         "scoring_run",
         "model",
@@ -119,8 +117,7 @@ def compare_scoring_runs_table(
         F.max(F.when(F.col("scoring_run") == run_a, F.col("auc"))).alias("auc_a"),
         F.max(F.when(F.col("scoring_run") == run_b, F.col("auc"))).alias("auc_b"),
     )
-    models = rows.select("model").distinct()
-    return models.join(wide, "model", "left").select(
+    return wide.select(
         "model", "auc_a", "auc_b", (F.col("auc_b") - F.col("auc_a")).alias("delta")
     )
 
@@ -181,6 +178,7 @@ def scale_meta_features_table(spark: SparkSession, data_dir: str, scoring_run: s
         *[F.max(F.when(F.col("model") == m, F.col("probability"))).alias(c) for m, c in META_MODELS],
     )
     complete = wide.filter(F.col("rf_prob").isNotNull() & F.col("gbt_prob").isNotNull() & F.col("nn_prob").isNotNull())
+    complete = materialize(complete, "complete-scores")  # read for the deviations and for the result
     cols = [c for _, c in META_MODELS]
     scaler = fit_standardizer(complete, cols, center=False)
     return complete.select("event_id", "label", *[v.alias(c) for c, v in zip(cols, scaler.scaled_columns())])

@@ -7,8 +7,8 @@
 - Scoring applies a model fitted beforehand (and stored) to every arriving record
   and keeps the score of each event's highest version.
 
-Micro-batches are only appended, and versions are resolved when reading, so replays after a
-restart and repeated arrivals change nothing that readers see. To go on where an earlier run
+Micro-batches only add the records that are not stored yet, and versions are resolved when
+reading, so replays after a restart and repeated arrivals change nothing. To go on where an earlier run
 stopped, name its ``output_dir``; without one a job starts over in a new folder.
 """
 
@@ -17,19 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsift.layout import DERIVED_FEATURES, EVENT_ID, FEATURES, LABEL, VALUE_COLUMNS, VERSION
+from sigsift.layout import DERIVED_FEATURES, EVENT_ID, VALUE_COLUMNS, VERSION
 from sigsift.operators.clean import fill_constant, holds_sentinel
 from sigsift.operators.features import add_physics_features
-from sigsift.operators.merge import append_versions, path_exists, read_latest
-from sigsift.operators.models import fit, load_fitted, save_fitted, score
-from sigsift.operators.scale import load_standardizer, save_standardizer
+from sigsift.operators.merge import append, missing_rows, read_latest
 from sigsift.operators.split import keyed_split
 from sigsift.plans.ingest import IngestTarget, ingest_lines
-from sigsift.plans.prepare import prepare_events
+from sigsift.plans.scoring import score_records, stored_baseline
 from sigsift.session import fresh_dir
-from sigsift.sources.events import read_collision_events
 from sigsift.sources.lines import LINE_KEY
-from sigsift.streaming.sources import run_until_caught_up, stream_table
+from sigsift.streaming.sources import run_until_caught_up, stored_table, stream_table
 
 PREPARED_COLUMNS = [EVENT_ID, VERSION, "split", *VALUE_COLUMNS, *DERIVED_FEATURES]
 
@@ -70,61 +67,35 @@ def stream_prepare_events(
     prepared_path = f"{root}/prepared"
 
     def add(batch: DataFrame, _id: int) -> None:
-        append_versions(prepared_rows(batch), prepared_path)
+        append(prepared_rows(missing_rows(batch, prepared_path)), prepared_path)
 
     run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), add, f"{root}/_progress")
     return read_latest(spark, prepared_path).filter(F.col("kept")).select(*PREPARED_COLUMNS)
 
 
-def stored_baseline(spark: SparkSession, data_dir: str, store: str | None = None):
-    """The baseline boosted trees and standardisation fitted on the batch-prepared train events.
-
-    Fitted once and saved under ``store``; later calls load the saved model and
-    statistics instead of fitting again.
-    """
-    store = store or fresh_dir(spark, "gbt_baseline")
-    model_path, stats_path = f"{store}/model", f"{store}/standardizer"
-    if not (path_exists(spark, model_path) and path_exists(spark, stats_path)):
-        prep = prepare_events(read_collision_events(spark, data_dir))
-        model = fit(prep.train(), "gbt_baseline", "scaled", LABEL, n_features=len(FEATURES))
-        save_standardizer(spark, prep.standardizer, stats_path)
-        save_fitted(model, model_path)
-    return load_fitted("gbt_baseline", model_path), load_standardizer(spark, stats_path)
-
-
-def score_records(records: DataFrame, model, standardizer) -> DataFrame:
-    """Score each record on its own: event_id, reco_version, kept, probability, prediction.
-
-    ``kept`` is false for a record that default cleaning would drop (it holds the
-    sentinel); such a record carries no score but still supersedes older versions.
-    """
-    values = fill_constant(records.select(EVENT_ID, VERSION, *VALUE_COLUMNS))
-    flagged = values.withColumn("kept", ~holds_sentinel())
-    featured = standardizer.transform(add_physics_features(flagged), "scaled")
-    scored = score(model, featured, "scaled", keep=[EVENT_ID, VERSION, "kept"])
-    return scored.select(
-        EVENT_ID,
-        VERSION,
-        "kept",
-        F.when(F.col("kept"), F.col("probability")).alias("probability"),
-        F.when(F.col("kept"), F.col("prediction")).alias("prediction"),
-    )
-
-
 def stream_score_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """Score arriving records with the stored baseline model; keep one current score per event.
 
+    The model is trained on the event records ``training``, by default on everything delivered
+    to ``data_dir`` by the first start.
+
     Model, scores and progress lie in ``output_dir``. A later session that names the same
     folder goes on where this one stopped, with the same model.
     """
     root = output_dir or fresh_dir(spark, "stream_score_events")
-    model, standardizer = stored_baseline(spark, data_dir, f"{root}/model")
+    if training is None:
+        training = stored_table(spark, data_dir, "collision_events")
+    model, standardizer = stored_baseline(training, f"{root}/models")
     scores_path = f"{root}/scores"
 
     def add(batch: DataFrame, _id: int) -> None:
-        append_versions(score_records(batch, model, standardizer), scores_path)
+        append(score_records(missing_rows(batch, scores_path), model, standardizer), scores_path)
 
     run_until_caught_up(stream_table(spark, data_dir, "collision_events", max_files_per_trigger), add, f"{root}/_progress")
     return (

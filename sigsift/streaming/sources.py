@@ -22,6 +22,11 @@ def stream_table(
     return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """All that ``stream_table`` would pick up now, as an ordinary table."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
+
+
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop.
 

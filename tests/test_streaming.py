@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from sigsift.streaming.sources import run_until_caught_up, stream_table
-from sigsift.operators.merge import append_versions, compact, read_latest
+from sigsift.operators.merge import append, compact, missing_rows, read_latest
 from sigsift.plans import ingest
 from sigsift.streaming import jobs
 
@@ -44,26 +44,43 @@ def test_stream_prepare_and_score_match_batch(spark, sf001, scratch_dir):
     assert same_rows(first.collect(), again.collect())
     scored = jobs.stream_score_events(spark, sf001, os.path.join(scratch_dir, "score"))
     assert scored.count() == first.count()
-    model, standardizer = jobs.stored_baseline(spark, sf001)
     from sigsift.operators.models import score
     from sigsift.plans.prepare import prepare_events
+    from sigsift.plans.scoring import stored_baseline
     from sigsift.sources.events import read_collision_events
 
+    model, standardizer = stored_baseline(read_collision_events(spark, sf001), os.path.join(scratch_dir, "score", "models"))
+
     batch = score(model, prepare_events(read_collision_events(spark, sf001)).table, keep=["event_id"])
     joined = scored.join(batch.select("event_id", F.col("probability").alias("b")), "event_id")
     assert joined.count() == scored.count()
     assert joined.filter(F.abs(F.col("probability") - F.col("b")) > 1e-9).count() == 0
 
 
+def test_scoring_starts_on_several_deliveries_and_after_a_crash_while_saving(spark, sf001, scratch_dir, monkeypatch):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _deliver(os.path.join(sf001, "collision_events.parquet"), "collision_events", landing, 3, 0, 3)
+
+    def stop(*args):
+        raise RuntimeError("stopped while saving")
+
+    with monkeypatch.context() as broken:
+        broken.setattr("sigsift.plans.scoring.save_standardizer", stop)
+        with pytest.raises(RuntimeError, match="stopped while saving"):
+            jobs.stream_score_events(spark, landing, out)
+    scored = jobs.stream_score_events(spark, landing, out)
+    assert scored.count() == jobs.stream_prepare_events(spark, landing).count()
+
+
 def test_appended_versions_are_order_independent_and_idempotent(spark, scratch_dir):
     rows = [(1, 1, 0.1), (1, 2, 0.2), (2, 1, 0.3), (3, 2, 0.4), (3, 1, 0.5)]
     schema = "event_id long, reco_version int, x double"
     a = os.path.join(scratch_dir, "a")
     b = os.path.join(scratch_dir, "b")
-    append_versions(spark.createDataFrame(rows, schema), a)
+    append(missing_rows(spark.createDataFrame(rows, schema), a), a)
     for r in reversed(rows):
-        append_versions(spark.createDataFrame([r], schema), b)
-    append_versions(spark.createDataFrame(rows[:2], schema), b)
+        append(missing_rows(spark.createDataFrame([r], schema), b), b)
+    append(missing_rows(spark.createDataFrame(rows[:2], schema), b), b)
     got_a = sorted(tuple(r) for r in read_latest(spark, a).select("event_id", "reco_version", "x").collect())
     got_b = sorted(tuple(r) for r in read_latest(spark, b).select("event_id", "reco_version", "x").collect())
     assert got_a == got_b == [(1, 2, 0.2), (2, 1, 0.3), (3, 2, 0.4)]
@@ -75,16 +92,18 @@ def test_a_crash_after_writing_loses_and_repeats_nothing(spark, sf001, scratch_d
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
     _deliver(os.path.join(sf001, "collision_events.parquet"), "collision_events", landing, 3, 0, 3)
 
-    def write_then_fail(rows, path):
-        append_versions(rows, path)
+    def write_then_fail(*args):
+        append(*args)
         raise RuntimeError("stopped before the batch was recorded as done")
 
     with monkeypatch.context() as broken:
-        broken.setattr(jobs, "append_versions", write_then_fail)
+        broken.setattr(jobs, "append", write_then_fail)
         with pytest.raises(Exception, match="stopped before"):
             jobs.stream_prepare_events(spark, landing, out, max_files_per_trigger=1)
     resumed = jobs.stream_prepare_events(spark, landing, out, max_files_per_trigger=1)
     assert same_rows(resumed.collect(), jobs.stream_prepare_events(spark, sf001).collect())
+    records = spark.read.parquet(f"{sf001}/collision_events.parquet").select("event_id", "reco_version").distinct()
+    assert spark.read.parquet(f"{out}/prepared").count() == records.count()
 
 
 def _event_file(path: str, rows: list[tuple[int, int, float]]):
