@@ -21,13 +21,16 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsift.llm.frames import crc32_mod, read_table, text_of
+from sigsift.llm.frames import crc32_mod, first_in_hash_order, read_table, text_of
 from sigsift.session import materialize
 
 WINDOW_WORDS = 12
-LIFT = 8.0  # how many times more common a word must be in toxic documents
-LEAST_USES = 10  # in toxic documents, for a piece to count; not a share, so that small languages keep theirs
+LIFT = 12.0  # how many times more common a word must be in toxic documents
+# Uses in toxic documents for a piece to count: a number, so that small languages keep theirs. With
+# fewer than a hundred toxic documents a tenth of them is enough, but never fewer than three.
+LEAST_USES = 10
 PIECE_BYTES = (5, 6, 7, 8)
+USUAL_CURVE = (-4.0, 1.0, 3.0)  # rounded weights of curves fitted on some hundred toxic documents
 
 
 @dataclass(frozen=True)
@@ -39,28 +42,37 @@ class ToxicityModel:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
+def _pieces(word: str) -> set[bytes]:
+    padded = b" " + word.encode() + b" "
+    return {padded[i : i + n] for n in PIECE_BYTES for i in range(len(padded) - n + 1)}
+
+
 def overused_pieces(words: pd.DataFrame, n_toxic: int, n_ordinary: int) -> list[bytes]:
     """Pieces of words that mark toxic text, from a table of word, toxic and ordinary document counts.
 
     Words found in three toxic documents or more, LIFT times as often as in ordinary ones,
     propose their pieces. A piece stays if enough toxic documents use it (copies of one document
-    don't make its words toxic), if it is also LIFT times as common in the vocabulary of toxic
-    documents, and if no kept piece overlaps it by all but a byte.
+    don't make its words toxic), if documents of toxic text hold its words LIFT times as often as
+    ordinary ones, and if no kept piece overlaps it by all but a byte. Both classes are compared
+    by shares of their documents, so the mix of labels does not matter.
     """
     share = words["toxic"] / max(1, n_toxic), (words["ordinary"] + 0.5) / max(1, n_ordinary)
     overused = words[(words["toxic"] >= 3) & (share[0] > LIFT * share[1])]
     support: Counter[bytes] = Counter()
     for word, count in zip(overused["word"], overused["toxic"].tolist(), strict=True):
-        padded = b" " + word.encode() + b" "
-        for piece in {padded[i : i + n] for n in PIECE_BYTES for i in range(len(padded) - n + 1)}:
-            support[piece] += count
-    toxic, ordinary = (words.loc[words[c] > 0, "word"] for c in ("toxic", "ordinary"))
-    text_toxic, text_ordinary = (f" {'  '.join(v)} ".encode() for v in (toxic, ordinary))
+        support.update(dict.fromkeys(_pieces(word), count))
+    least = min(LEAST_USES, max(3, n_toxic // 10))
+    wanted = {p: n for p, n in support.items() if n >= least}
+    uses = {column: Counter() for column in ("toxic", "ordinary")}
+    for word, *counts in words[["word", "toxic", "ordinary"]].itertuples(index=False):
+        for piece in _pieces(word) & wanted.keys():
+            for column, count in zip(uses, counts):
+                uses[column][piece] += count
     kept: list[bytes] = []
-    for piece, _ in sorted(((p, n) for p, n in support.items() if n >= LEAST_USES), key=lambda item: (-item[1] * (len(item[0]) - 3), item[0])):
+    for piece, _ in sorted(wanted.items(), key=lambda item: (-item[1] * (len(item[0]) - 3), item[0])):
         if any(piece[1:] in k or piece[:-1] in k or k in piece for k in kept):
             continue
-        if text_toxic.count(piece) * len(ordinary) > LIFT * (text_ordinary.count(piece) + 0.5) * len(toxic):
+        if uses["toxic"][piece] * max(1, n_ordinary) > LIFT * (uses["ordinary"][piece] + 0.5) * n_toxic:
             kept.append(piece)
     return kept
 
@@ -113,30 +125,34 @@ def toxicity(text: str | Column, model: ToxicityModel) -> Column:
 
 
 def fit_curve(inputs: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tuple[float, ...]:
-    """Weights of a logistic regression with a small ridge penalty, by Newton's method."""
-    weights, ridge = np.zeros(inputs.shape[1]), 0.1 * np.eye(inputs.shape[1])
+    """Weights of a logistic regression with a small ridge penalty, by Newton's method.
+
+    The penalty draws towards USUAL_CURVE, which decides where hardly any labels exist, and more
+    evidence never lowers a score.
+    """
+    weights, ridge = np.array(USUAL_CURVE), 0.3 * np.eye(inputs.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (toxic - p) - ridge @ weights
+        slope = inputs.T @ (toxic - p) - ridge @ (weights - USUAL_CURVE)
         weights = weights + np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + ridge, slope)
-    return tuple(weights.tolist())
+    return float(weights[0]), *np.maximum(weights[1:], 0).tolist()
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = 6000) -> ToxicityModel:
-    """Trains on rows of (doc_id, text, toxic), at most ``max_rows`` of them in hash order.
+    """Trains on rows of (doc_id, text, toxic), those with the ``max_rows`` first doc_ids in hash order.
 
     Three quarters train the dictionaries, one quarter the curve. Repeated texts count
     once and rows with a NULL label are left out. The driver receives the words of the sample with their document counts.
     """
     usable = labelled.where("toxic IS NOT NULL").select("doc_id", text_of("text").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = materialize(usable.dropDuplicates(["text"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled-sample")
+    sample = materialize(first_in_hash_order(usable, "doc_id", max_rows).dropDuplicates(["text"]), "labelled-sample")
     seen = (F.xxhash64("doc_id") % 4) != 0
     classes = {r.toxic: r["count"] for r in sample.where(seen).groupBy("toxic").count().collect()}
     split = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
     words = sample.where(seen).select("toxic", F.explode(split).alias("word")).where("word <> ''")
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).orderBy("word").toPandas()
     pieces = overused_pieces(counts, classes.get(1, 0), classes.get(0, 0))
-    common = counts.sort_values(["ordinary", "word"]).tail(2000)["word"]
+    common = counts[counts["ordinary"] > 0].sort_values(["ordinary", "word"]).tail(2000)["word"]
     ordinary = f" {' '.join(common)} ".encode()
     model = ToxicityModel(ordinary, b"\0".join([*pieces, ordinary]))
     unseen = sample.where(~seen).select("toxic", evidence("text", model).alias("e")).select("toxic", "e.*").toPandas()
@@ -144,15 +160,17 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 6000) -> ToxicityModel:
     return ToxicityModel(model.ordinary, model.toxic, weights)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, max_rows: int = 6000) -> DataFrame:
     """Scores the ``documents`` table with a model trained on its labelled rows.
 
     Returns doc_id, held_out (crc32 of doc_id modulo 4 is 2; such rows never train), score
-    and predicted (1 from a score of 0.3). One row per input row.
+    and predicted (1 from a score of 0.3). One row per input row. The ``max_rows`` training rows are
+    chosen among the labels, so that only their texts are looked up.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     held_out = crc32_mod("doc_id", 4) == 2
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    chosen = first_in_hash_order(labels.where(~held_out & F.col("toxic").isNotNull()), "doc_id", max_rows)
+    model = fit_toxicity(docs.join(F.broadcast(chosen), "doc_id"), max_rows)
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -40,3 +40,18 @@ def test_small_language_keeps_its_pieces():
     words = pd.DataFrame([("blockhead", 400, 0), ("zopenco", 15, 0), *plain], columns=["word", "toxic", "ordinary"])
     pieces = overused_pieces(words, 415, 4000)
     assert any(p in b" blockhead " for p in pieces) and any(p in b" zopenco " for p in pieces)
+
+
+def test_the_mix_of_labels_does_not_matter():
+    # Made-up counts: the same words per document, with few, as many, or more toxic documents.
+    def pieces(n_toxic: int, n_ordinary: int) -> list[bytes]:
+        plain = [(f"word{i}", n_toxic // 20, n_ordinary // 20) for i in range(300)]
+        bad = [(w, n_toxic // 4, 0) for w in ("blockhead", "nitwitted", "zopenco")]
+        return overused_pieces(pd.DataFrame(bad + plain, columns=["word", "toxic", "ordinary"]), n_toxic, n_ordinary)
+
+    assert pieces(40, 4000) == pieces(2000, 2000) == pieces(4000, 400)
+    assert len(pieces(40, 4000)) >= 3
+
+
+def test_small_tables_still_tell_texts_apart(spark, data_root):
+    assert document_toxicity(spark, f"{data_root}/sf0.001").select("score").distinct().count() > 1
