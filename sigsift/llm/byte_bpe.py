@@ -133,6 +133,18 @@ def decode(ids: str | Column, ranks_path: str) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: str | Column, ranks_path: str) -> Column:
+    """Token ids of each text and the bytes they decode to, as a struct (ids, decoded), in one pass."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        bpe = load(ranks_path)
+        ids = [bpe.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
+
+    return coded(text_of(text))
+
+
 def ids_array(ids: str | Column) -> Column:
     """The binary ids as an array of integers."""
 
@@ -150,10 +162,10 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: s
     decoded_sha256 (of the decoded bytes), one row per input row, repeated rows included.
     """
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    coded = read_table(spark, data_dir, "documents").select("doc_id", encode("text", path).alias("ids"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", round_trip("text", path).alias("both"))
     return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids", path), 256).alias("decoded_sha256"),
+        (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )

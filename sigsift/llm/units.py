@@ -15,6 +15,7 @@ from typing import Any
 
 # The split pattern of the GPT-2 family, which cuts a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST = 48
 _CUT = re.compile(r" (?=\S)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -29,16 +30,19 @@ class UnitCache(dict):
 
     Once ``limit`` results are held they become the older generation, and the one before it
     is dropped. Pieces still in use move on to the new generation without being encoded
-    again, so rare ones make room for common ones and memory stays bounded on any input.
-    Results in ``seed`` always stay.
+    again, so rare ones make room for common ones. Pieces of more than LONGEST characters, such as
+    whole sentences in scripts without blanks, hardly come again and are not kept. Both bounds
+    together hold a cache to some 50 MB on any input. Results in ``seed`` always stay.
     """
 
-    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 100_000):
         self._seed, self._older = seed or {}, {}
         super().__init__(self._seed)
         self._encode, self._limit = encode, limit + len(self._seed)
 
     def __missing__(self, piece: str) -> Any:
+        if len(piece) > LONGEST:
+            return self._encode(" " + piece)
         value = self._older.pop(piece, None)
         if value is None:
             value = self._encode(" " + piece)
