@@ -11,13 +11,16 @@ contexts it needs with their training counts. Counts are added up over all block
 with the same last two bytes meet in one task, which holds their part of the trie. The
 answers go back only to the blocks that asked, so that no task or driver ever holds the
 whole vocabulary or trie.
+
+A byte together with its context fits into one 64-bit number, so predictions stay numbers from
+end to end. A part of the trie is a sorted array of such numbers per context length, and all
+predictions of a part are answered at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,7 @@ from sigsift.llm.frames import crc32_mod, read_table, text_of
 from sigsift.session import materialize
 
 ORDER = 5
+PREDICTIONS_AT_ONCE = 200_000
 END = b"\n"  # the token that closes a text; no word holds it
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double"
 
@@ -49,55 +53,86 @@ def predictions(tokens: list[bytes]) -> np.ndarray:
     return numbers[1:]
 
 
-def unpacked(numbers: np.ndarray) -> list[bytes]:
-    """The bytes of packed predictions."""
-    raw = numbers.astype(">u8").tobytes()
-    return [raw[end - raw[end - ORDER - 2] : end] for end in range(8, len(raw) + 1, 8)]
-
-
-def packed(keys: Iterable[bytes]) -> np.ndarray:
-    """The reverse of :func:`unpacked`."""
-    return np.frombuffer(b"".join(len(k).to_bytes(2) + k.rjust(ORDER + 1, b"\0") for k in keys), dtype=">u8").astype(np.uint64)
-
-
-class Trie:
-    """Byte counts by context, for contexts that end alike."""
-
-    def __init__(self, shorter: dict[bytes, dict[int, int]]):
-        self._nodes: dict[bytes, dict[int, int]] = defaultdict(dict, shorter)
-        self._totals: dict[bytes, int] = {}
-
-    def add(self, prediction: bytes, count: int) -> None:
-        """Counts a prediction in its context and in all that end it, down to two bytes."""
-        context, byte = prediction[:-1], prediction[-1]
-        for i in range(len(context) - 1):
-            node = self._nodes[context[i:]]
-            node[byte] = node.get(byte, 0) + count
-
-    def log10(self, prediction: bytes) -> float:
-        """Log-probability of the prediction's last byte after its context."""
-        context, byte, result, ruled_out = prediction[:-1], prediction[-1], 0.0, set()
-        for i in range(len(context) + 1):
-            part = context[i:]
-            node = self._nodes.get(part)
-            if not node:
-                continue
-            if ruled_out:
-                left = [n for b, n in node.items() if b not in ruled_out]
-                total, distinct = sum(left), len(left)
-            else:
-                total = self._totals.get(part) or self._totals.setdefault(part, sum(node.values()))
-                distinct = len(node)
-            if byte in node:
-                return result + float(np.log10(node[byte] / (total + distinct)))
-            if distinct:
-                result += float(np.log10(distinct / (total + distinct)))
-                ruled_out |= node.keys()
-        return result - float(np.log10(256 - len(ruled_out)))
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys`` in order, and the sum of their ``counts``."""
+    distinct, group = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(group, weights=counts, minlength=len(distinct)).astype(np.int64)
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key in the sorted ``keys``; 0 for those it lacks."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class Level:
+    """Byte counts after all contexts of ``order`` bytes: distinct (context, byte) numbers and their counts."""
+
+    def __init__(self, order: int, entries: np.ndarray, counts: np.ndarray, shorter: Level | None):
+        self._mask = np.uint64((1 << 8 * (order + 1)) - 1)
+        self.entries, self.counts = entries, counts
+        contexts = entries >> np.uint64(8)
+        self.contexts, self.totals = _sums(contexts, counts)
+        self.distinct = _sums(contexts, np.ones(len(entries)))[1]
+        # How often the bytes seen after a context follow the context that is shorter by one.
+        self.shared = _sums(contexts, shorter.count(entries))[1] if shorter else self.totals
+
+    def count(self, numbers: np.ndarray) -> np.ndarray:
+        """How often each prediction's byte follows its context."""
+        return _look_up(self.entries, self.counts, numbers & self._mask)
+
+    def of_context(self, values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The entry of ``totals``, ``distinct`` or ``shared`` for each prediction's context."""
+        return _look_up(self.contexts, values, (numbers & self._mask) >> np.uint64(8))
+
+
+def levels(numbers: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> list[Level]:
+    """The trie of the given predictions, shortest contexts first.
+
+    ``pairs`` counts how often each byte (column) follows each byte (row) in all of the
+    training text; longer contexts are counted from ``numbers``.
+    """
+    trie: list[Level] = []
+    length = numbers >> np.uint64(8 * (ORDER + 1))
+    for order in range(ORDER + 1):
+        if order < 2:
+            table = pairs.sum(axis=0) if order == 0 else pairs.ravel()
+            entries = np.flatnonzero(table)
+            sums = table[entries]
+        else:
+            known = (counts > 0) & (length > order)
+            entries, sums = _sums(numbers[known] & np.uint64((1 << 8 * (order + 1)) - 1), counts[known])
+        trie.append(Level(order, entries.astype(np.uint64), sums, trie[-1] if trie else None))
+    return trie
+
+
+def log_probabilities(numbers: np.ndarray, trie: list[Level]) -> np.ndarray:
+    """Log-probability (base 10) of the last byte of each prediction after its context.
+
+    Bytes seen after a context are also seen after all shorter ones, so what a context rules out
+    in the next shorter one is known from their shared counts.
+    """
+    length = (numbers >> np.uint64(8 * (ORDER + 1))).astype(np.int64)
+    result, done = np.zeros(len(numbers)), np.zeros(len(numbers), dtype=bool)
+    ruled_out = np.zeros((2, len(numbers)), dtype=np.int64)  # distinct bytes, and their count one level down
+    for order in range(ORDER, -1, -1):
+        level = trie[order]
+        distinct = np.where(length > order, level.of_context(level.distinct, numbers), 0)
+        open_, seen = ~done & (distinct > 0), level.count(numbers)
+        left = distinct - ruled_out[0]
+        total = level.of_context(level.totals, numbers) - ruled_out[1] + left
+        hit, escape = open_ & (seen > 0), open_ & (seen == 0) & (left > 0)
+        result[hit] += np.log10(seen[hit] / total[hit])
+        result[escape] += np.log10(left[escape] / total[escape])
+        done |= hit
+        ruled_out = np.where(distinct > 0, [distinct, level.of_context(level.shared, numbers)], ruled_out)
+    return result - np.where(done, 0.0, np.log10(256 - np.where(done, 0, ruled_out[0])))
 
 
 def block_needs(docs: pd.DataFrame) -> pd.DataFrame:
-    """Distinct words (kind 0) and predictions (kind 1) of a block with their training counts."""
+    """Distinct words and predictions of a block with their training counts, one of both per row."""
     trained, held_out = Counter(), set()
     found: dict[bool, list[np.ndarray]] = {False: [np.array([], dtype=np.uint64)], True: [np.array([], dtype=np.uint64)]}
     for text, held in zip(docs["text"], docs["held_out"], strict=True):
@@ -107,62 +142,63 @@ def block_needs(docs: pd.DataFrame) -> pd.DataFrame:
     words = trained | dict.fromkeys(held_out - trained.keys(), 0)
     learned, counts = np.unique(np.concatenate(found.pop(False)), return_counts=True)
     asked = np.setdiff1d(np.concatenate(found.pop(True)), learned)
-    keys = [*words, *unpacked(learned), *unpacked(asked)]
-    kinds = np.repeat([0, 1], [len(words), len(learned) + len(asked)])
-    n = np.r_[np.fromiter(words.values(), np.int64, len(words)), counts, np.zeros(len(asked), dtype=np.int64)]
-    return pd.DataFrame({"block": docs["block"].iloc[0], "kind": kinds, "key": keys, "n": n})
+    n_predictions = len(learned) + len(asked)
+    return pd.DataFrame({
+        "block": docs["block"].iloc[0],
+        "word": [*words, *[None] * n_predictions],
+        "prediction": np.concatenate([np.zeros(len(words), dtype=np.uint64), learned, asked]).astype(np.int64),
+        "n": np.r_[np.fromiter(words.values(), np.int64, len(words)), counts, np.zeros(len(asked), dtype=np.int64)],
+    })
 
 
 def block_scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Sums over the tokens and bytes of each document of a block, from the values of all it needs."""
-    is_word = (answers["kind"] == 0).to_numpy()
-    keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
-    known = packed(keys[~is_word])
+    is_word = answers["word"].notna().to_numpy()
+    values, known = answers["value"].to_numpy(), answers["prediction"].to_numpy()[~is_word]
     order = np.argsort(known)
     known, logs = known[order], values[~is_word][order]
-    number = {word: i for i, word in enumerate(keys[is_word])}
+    number = {word: i for i, word in enumerate(answers["word"][is_word])}
     counts = np.log10(values[is_word] + 1)
     rows = []
     for doc_id, held, text in zip(docs["doc_id"], docs["held_out"], docs["text"], strict=True):
         tokens = tokens_of(text)
         at = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
-        rows.append((doc_id, held, len(at), int((counts[at] > 0).sum()), counts[at].sum(), logs[np.searchsorted(known, predictions(tokens))].sum()))
+        found = np.searchsorted(known, predictions(tokens).astype(np.int64))
+        rows.append((doc_id, held, len(at), int((counts[at] > 0).sum()), counts[at].sum(), logs[found].sum()))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
 
 def context_values(totals: DataFrame) -> DataFrame:
-    """Log-probability (value) of every prediction in ``totals`` (key, n)."""
-    ends = totals.groupBy(F.expr("substring(key, -2, 2)").alias("pair")).agg(F.sum("n").alias("n")).where("n > 0")
-    shorter: dict[bytes, dict[int, int]] = {b"": {}}
-    for pair, n in ends.collect():  # at most 65,536 pairs of bytes
-        before, byte = bytes(pair[:1]), pair[1]
-        shorter.setdefault(before, {})[byte] = n
-        shorter[b""][byte] = shorter[b""].get(byte, 0) + n
+    """Log-probability (value) of every prediction in ``totals`` (prediction, n)."""
+    pair = F.col("prediction").bitwiseAND(0xFFFF)
+    table = np.zeros((256, 256), dtype=np.int64)
+    for row in totals.groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).collect():  # at most 65,536 pairs of bytes
+        table[row.pair >> 8, row.pair & 255] = row.n
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[bytes, int]] = []
-
-        def answers() -> pd.DataFrame:
-            trie = Trie(shorter)
-            for prediction, n in held:
-                if n:
-                    trie.add(prediction, n)
-            return pd.DataFrame({"key": [k for k, _ in held], "value": [trie.log10(k) for k, _ in held]})
-
-        for key, n in chain.from_iterable(zip(b["key"], b["n"].tolist(), strict=True) for b in batches):
-            if held and key[-3:-1] != held[-1][0][-3:-1]:
-                yield answers()
-                held = []
-            held.append((key, n))
+        held: list[pd.DataFrame] = []
+
+        def answers(rows: pd.DataFrame) -> pd.DataFrame:
+            numbers = rows["prediction"].to_numpy().astype(np.uint64)
+            values = log_probabilities(numbers, levels(numbers, rows["n"].to_numpy(), table))
+            return pd.DataFrame({"prediction": rows["prediction"], "value": values})
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= PREDICTIONS_AT_ONCE and batch["tail"].iloc[0] != batch["tail"].iloc[-1]:
+                last = batch["tail"] == batch["tail"].iloc[-1]  # more of these contexts may follow
+                held[-1] = batch[~last]
+                yield answers(pd.concat(held))
+                held = [batch[last]]
         if held:
-            yield answers()
+            yield answers(pd.concat(held))
 
-    tail = F.expr("substring(key, greatest(1, octet_length(key) - 2), least(2, octet_length(key) - 1))")
-    by_tail = totals.select("key", "n", tail.alias("tail")).repartition("tail").sortWithinPartitions("tail")
-    return by_tail.mapInPandas(scored, "key binary, value double")
+    tail = F.shiftright("prediction", 8).bitwiseAND(0xFFFF)
+    by_tail = totals.select("prediction", "n", tail.alias("tail")).repartition("tail").sortWithinPartitions("tail")
+    return by_tail.mapInPandas(scored, "prediction long, value double")
 
 
-def score_texts(docs: DataFrame, held_out, block_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, block_bytes: int = 8 << 20) -> DataFrame:
     """Scores every row of ``docs``, learning from those for which ``held_out`` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
@@ -173,12 +209,14 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = 16 << 20) -> DataF
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    needs = materialize(rows.groupBy("block").applyInPandas(block_needs, "block int, kind int, key binary, n long"), "ppm-needs")
-    totals = materialize(needs.groupBy("kind", "key").agg(F.sum("n").alias("n")), "ppm-totals")
-    trained = totals.where("kind = 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    words = totals.where("kind = 0").select("kind", "key", F.col("n").cast("double").alias("value"))
-    contexts = context_values(totals.where("kind = 1").select("key", "n")).select(F.lit(1).alias("kind"), "key", "value")
-    answers = needs.select("block", "kind", "key").join(words.union(contexts), ["kind", "key"])
+    needs = materialize(rows.groupBy("block").applyInPandas(block_needs, "block int, word binary, prediction long, n long"), "ppm-needs")
+    of_words, of_contexts = needs.where("word IS NOT NULL"), needs.where("word IS NULL")
+    words = materialize(of_words.groupBy("word").agg(F.sum("n").alias("n")), "ppm-words")
+    trained = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    contexts = materialize(of_contexts.groupBy("prediction").agg(F.sum("n").alias("n")), "ppm-contexts")
+    known_words = of_words.select("block", "word", "prediction").join(words.select("word", F.col("n").cast("double").alias("value")), "word")
+    known_contexts = of_contexts.select("block", "word", "prediction").join(context_values(contexts), "prediction")
+    answers = known_words.unionByName(known_contexts)
     scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(block_scores, SCORE_SCHEMA)
     base = F.col("known_logs") - F.col("n_tokens") * F.log10(F.lit(float(trained[0] + trained[1] + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trained[0]).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

@@ -9,8 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sigsift.llm.ppm import ORDER, document_scores, packed, score_texts, tokens_of, unpacked
-from sigsift.llm.ppm import predictions as packed_predictions
+from sigsift.llm.ppm import ORDER, document_scores, score_texts, tokens_of
 
 
 def predictions(tokens: list[bytes]) -> list[bytes]:
@@ -38,7 +37,8 @@ def direct_model(texts: list[str]):
     return probability
 
 
-def test_scores_by_definition(spark):
+def test_scores_by_definition(spark, monkeypatch):
+    monkeypatch.setattr("sigsift.llm.ppm.PREDICTIONS_AT_ONCE", 50)
     rng = random.Random(2)
     texts = {i: " ".join(rng.choice(["The", "then", "thin", "été", "a", "b" * 9]) + rng.choice(["", "x", "n"]) for _ in range(rng.randint(0, 30))) for i in range(60)}
     texts |= {60: None, 61: "", 62: "unseen Ωords qqq"}
@@ -53,9 +53,6 @@ def test_scores_by_definition(spark):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 3 == 2, len(tokens), sum(t in words for t in tokens), n)
         assert r.base_score == pytest.approx(sum(math.log10((words[t] + 1) / (n + v + 1)) for t in tokens))
         assert r.score == pytest.approx(sum(math.log10(model(p[:-1], p[-1])) for p in predictions(tokens)))
-    for tokens in ([b"\n"], [b"abcdefghij", b"\0x", b"\n"]):
-        numbers = packed_predictions(tokens)
-        assert unpacked(numbers) == predictions(tokens) and (packed(unpacked(numbers)) == numbers).all()
     assert score_texts(frame.limit(0), F.lit(False)).count() == 0
 
 
