@@ -31,7 +31,7 @@ from sigsift.llm.frames import crc32_mod, read_table, text_of
 from sigsift.session import materialize
 
 ORDER = 5
-PREDICTIONS_AT_ONCE = 200_000
+PREDICTIONS_AT_ONCE = 1_000_000
 END = b"\n"  # the token that closes a text; no word holds it
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double"
 
@@ -131,23 +131,44 @@ def log_probabilities(numbers: np.ndarray, trie: list[Level]) -> np.ndarray:
     return result - np.where(done, 0.0, np.log10(256 - np.where(done, 0, ruled_out[0])))
 
 
+class Tally:
+    """Counts numbers; equal ones are joined again and again, so that only distinct ones are held."""
+
+    def __init__(self):
+        self._parts, self._size = [(np.array([], dtype=np.uint64), np.array([], dtype=np.int64))], 0
+
+    def add(self, numbers: np.ndarray, count: int) -> None:
+        self._parts.append((numbers, np.full(len(numbers), count, dtype=np.int64)))
+        self._size += len(numbers)
+        if self._size >= PREDICTIONS_AT_ONCE:
+            self._parts, self._size = [self.sums()], 0
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct numbers in order, and their counts."""
+        numbers, counts = (np.concatenate(column) for column in zip(*self._parts))
+        return _sums(numbers, counts)
+
+
 def block_needs(docs: pd.DataFrame) -> pd.DataFrame:
-    """Distinct words and predictions of a block with their training counts, one of both per row."""
-    trained, held_out = Counter(), set()
-    found: dict[bool, list[np.ndarray]] = {False: [np.array([], dtype=np.uint64)], True: [np.array([], dtype=np.uint64)]}
+    """Distinct words and predictions of a block with their training counts, one of both per row.
+
+    Those of held-out texts are asked for with a count of 0.
+    """
+    words, tally = Counter(), Tally()
     for text, held in zip(docs["text"], docs["held_out"], strict=True):
         tokens = tokens_of(text)
-        (held_out if held else trained).update(tokens)
-        found[bool(held)].append(predictions(tokens))
-    words = trained | dict.fromkeys(held_out - trained.keys(), 0)
-    learned, counts = np.unique(np.concatenate(found.pop(False)), return_counts=True)
-    asked = np.setdiff1d(np.concatenate(found.pop(True)), learned)
-    n_predictions = len(learned) + len(asked)
+        if held:
+            for token in tokens:
+                words.setdefault(token, 0)
+        else:
+            words.update(tokens)
+        tally.add(predictions(tokens), int(not held))
+    numbers, counts = tally.sums()
     return pd.DataFrame({
         "block": docs["block"].iloc[0],
-        "word": [*words, *[None] * n_predictions],
-        "prediction": np.concatenate([np.zeros(len(words), dtype=np.uint64), learned, asked]).astype(np.int64),
-        "n": np.r_[np.fromiter(words.values(), np.int64, len(words)), counts, np.zeros(len(asked), dtype=np.int64)],
+        "word": [*words, *[None] * len(numbers)],
+        "prediction": np.concatenate([np.zeros(len(words), dtype=np.uint64), numbers]).astype(np.int64),
+        "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts]),
     })
 
 
@@ -198,12 +219,13 @@ def context_values(totals: DataFrame) -> DataFrame:
     return by_tail.mapInPandas(scored, "prediction long, value double")
 
 
-def score_texts(docs: DataFrame, held_out, block_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, block_bytes: int = 32 << 20) -> DataFrame:
     """Scores every row of ``docs``, learning from those for which ``held_out`` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10-probability under add-one word counts) and score (under PPM). One row
-    per input row; NULL and empty texts hold only the end mark.
+    per input row; NULL and empty texts hold only the end mark. Larger blocks repeat fewer words and
+    contexts of others; one of the default size takes about 300 MB of its task.
     """
     rows = docs.select("doc_id", text_of("text").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

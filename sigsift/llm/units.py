@@ -32,10 +32,10 @@ class UnitCache(dict):
     is dropped. Pieces still in use move on to the new generation without being encoded
     again, so rare ones make room for common ones. Pieces of more than LONGEST characters, such as
     whole sentences in scripts without blanks, hardly come again and are not kept. Both bounds
-    together hold a cache to some 50 MB on any input. Results in ``seed`` always stay.
+    together hold a cache to some 80 MB on any input. Results in ``seed`` always stay.
     """
 
-    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 100_000):
+    def __init__(self, encode: Callable[[str], Any], seed: dict | None = None, limit: int = 200_000):
         self._seed, self._older = seed or {}, {}
         super().__init__(self._seed)
         self._encode, self._limit = encode, limit + len(self._seed)
