@@ -115,12 +115,13 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
 
     paragraphs = materialize(texts.mapInPandas(cut, PARAGRAPH_SCHEMA), "paragraphs")
     place = F.struct("doc_id", "paragraph", "start", "end", "version")
-    contents = paragraphs.groupBy("content").agg(F.min(F.struct(place.alias("place"), "bands")).alias("first"))
-    keyed = contents.select("content", "first.place", F.explode("first.bands").alias("band"))
-    shared = keyed.groupBy("band").count().where("count > 1").select("band")
+    contents = materialize(paragraphs.groupBy("content").agg(F.min(F.struct(place.alias("place"), "bands")).alias("first")), "paragraph-contents")
+    keyed = contents.select("content", F.explode("first.bands").alias("band"))
+    members = keyed.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("members"))
+    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band")  # equal bands once
     candidates = materialize(keyed.join(shared, "band"), "band-members")
 
-    wanted = candidates.select("content", "place.*").distinct()
+    wanted = contents.join(candidates, "content", "left_semi").select("content", "first.place.*")
     line = F.expr("substring(text, start + 1, end - start)")
     lines = texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"]).select("content", line.alias("line"))
 

@@ -1,11 +1,10 @@
 """Finds passages that repeat, wherever they stand and however they are broken into lines.
 
-A passage repeats where stretches of ten words or more also stand at an earlier place, with at
-most a few other words between the stretches, so that copies with single changed words are
-found too. Comparing all stretches of a corpus would be wasteful: near copies hold 24 equal
-words in a row somewhere, and of any such 24 words both places pick the same twelve (the ones
-with the smallest hash in their surroundings). Only text around picks that occur twice is
-compared stretch by stretch.
+Cutting texts at fixed places would miss passages that stand in different surroundings. So each
+eight neighbouring ten-word shingles give their MinHash, which is the same wherever those words
+stand, and overlapping surroundings mostly share it: about one shingle in every 4.5 words is left.
+Such shingles that occur twice are exact matches already, and neighbouring ones are joined into
+passages. Each passage is kept at the place that comes first.
 """
 
 from __future__ import annotations
@@ -15,19 +14,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsift.llm.frames import text_of
 from sigsift.session import materialize
 
-STRETCH_WORDS = 10
-GAP_WORDS = 10  # the most changed words between two stretches of one passage
-PICK_WORDS = 12
-PICK_FROM = 13  # every so many neighbouring candidates, one is picked
-REACH = 50  # words on either side of a repeated pick that are compared
+SHINGLE_WORDS = 10
+NEIGHBOURS = 8  # shingles that give one MinHash together
+GAP_WORDS = 2 * NEIGHBOURS  # a changed word, and what may go unseen on both sides of it
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-STRETCH_SCHEMA = "doc_id long, version long, stretch long, at int, line int, start int, end int"
+MARK_SCHEMA = "doc_id long, version int, at int, mark long"
+EDGE_SCHEMA = "doc_id long, version int, at int, line int, before array<long>, starts array<int>, after array<long>, ends array<int>"
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -46,14 +44,14 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def picks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs of words by which equal text is recognised."""
-    runs = run_hashes(words, PICK_WORDS)
-    if len(runs) < PICK_FROM:
-        return np.array([], dtype=np.int64), runs[:0]
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, PICK_FROM).argmin(axis=1)
+def marks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the shingles with the smallest hash among their neighbours."""
+    shingles = run_hashes(words, SHINGLE_WORDS)
+    if len(shingles) < NEIGHBOURS:
+        return np.array([], dtype=np.int64), shingles[:0]
+    lowest = np.lib.stride_tricks.sliding_window_view(shingles, NEIGHBOURS).argmin(axis=1)
     at = np.unique(lowest + np.arange(len(lowest)))
-    return at, runs[at]
+    return at, shingles[at]
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,57 +62,91 @@ def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.r_[0, np.cumsum(raw == 10)][edges[::2]], points[edges[::2]], points[edges[1::2]]
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
-    """Every passage with ``min_words`` repeated words or more, and the places that come first.
+def edges_of(text: str, places: np.ndarray) -> list[tuple]:
+    """For each word number in ``places``: its line, and the words next to it on either side.
+
+    The words before it come nearest first, with where they start; those from it on with where
+    they end. Both lists of code points begin with the place itself.
+    """
+    words = word_hashes(text).view(np.int64)
+    line, start, end = word_places(text)
+    found = []
+    for at in places.tolist():
+        low, high = max(0, at - NEIGHBOURS + 1), min(len(words), at + NEIGHBOURS - 1)
+        starts = start[low : at + 1][::-1] if at < len(words) else []
+        found.append((at, line[min(at, len(words) - 1)], words[low:at][::-1], starts, words[at:high], end[at - 1 : high] if at else []))
+    return found
+
+
+def equal_words(a: str, b: str) -> Column:
+    """How many elements the arrays ``a`` and ``b`` share from their beginning."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Every passage of ``min_words`` words or more that repeats, and the places that come first.
 
     doc_id, paragraph (number of the line it begins in), start and end (code points),
     kept_doc_id and kept_paragraph (where its first words stand first, by doc_id, then place)
-    and removed (whether that is another place than this one). Rows without a doc_id are left out.
+    and removed (whether that is another place than this one). Single changed words don't end a
+    passage. Some shorter repeats, from ``min_words - 14`` words on, are reported too. NULL and
+    short texts have no passages, equal rows count as one, and rows without a doc_id are left out.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    texts = texts.withColumn("version", F.hash("text"))  # a doc_id may come with several texts
 
-    def picked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [picks(word_hashes(t)) for t in batch["text"]]
+            found = [marks(word_hashes(t)) for t in batch["text"]]
             counts = [len(at) for at, _ in found]
             yield pd.DataFrame({
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts), "version": np.repeat(batch["version"].to_numpy(), counts),
-                "at": np.concatenate([at for at, _ in found]), "pick": np.concatenate([p for _, p in found]).view(np.int64),
+                "at": np.concatenate([at for at, _ in found]), "mark": np.concatenate([m for _, m in found]).view(np.int64),
             })
 
-    marks = materialize(texts.mapInPandas(picked, "doc_id long, version long, at int, pick long"), "passage-picks")
-    twice = marks.groupBy("pick").count().where("count > 1").select("pick")
-    near = marks.join(twice, "pick").groupBy("doc_id", "version").agg(F.collect_set("at").alias("near"))
-
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, version, text, around in zip(batch["doc_id"], batch["version"], batch["text"], batch["near"], strict=True):
-                runs = run_hashes(word_hashes(text), STRETCH_WORDS)
-                change = np.zeros(len(runs) + 1, dtype=np.int64)
-                np.add.at(change, np.maximum(around - REACH, 0), 1)
-                np.add.at(change, np.minimum(around + PICK_WORDS + REACH, len(runs)), -1)
-                at = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-                line, start, end = word_places(text)
-                yield pd.DataFrame({
-                    "doc_id": doc_id, "version": version, "stretch": runs[at].view(np.int64), "at": at,
-                    "line": line[at], "start": start[at], "end": end[at + STRETCH_WORDS - 1],
-                })
-
-    compared = materialize(texts.join(near, ["doc_id", "version"]).mapInPandas(stretches, STRETCH_SCHEMA), "passage-stretches")
-    place = F.struct("doc_id", "version", "at", "line")
-    firsts = compared.groupBy("stretch").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    found = materialize(texts.mapInPandas(marked, MARK_SCHEMA), "passage-marks")
+    place = F.struct("doc_id", "version", "at")
+    groups = found.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     same_text = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
-    removed = ~(same_text & (F.col("at") - F.col("first.at") < STRETCH_WORDS))
+    removed = ~(same_text & (F.col("at") - F.col("first.at") < SHINGLE_WORDS))
+    found = found.join(groups, "mark").select("doc_id", "version", "at", removed.alias("removed"), F.when(removed, F.col("first")).otherwise(F.col("last")).alias("other"))
+
     in_text = Window.partitionBy("doc_id", "version", "removed").orderBy("at")
-    step = F.col("at") - F.lag("at").over(in_text)
-    found = compared.join(firsts, "stretch").withColumn("removed", removed).withColumn("step", step)
-    begins = F.coalesce(F.col("step") > STRETCH_WORDS + GAP_WORDS, F.lit(True))
+    found = found.withColumn("step", F.col("at") - F.lag("at").over(in_text)).where("step IS NULL OR step > 0")
+    begins = F.coalesce(F.col("step") > SHINGLE_WORDS + GAP_WORDS, F.lit(True))
     found = found.withColumn("passage", F.sum(begins.cast("int")).over(in_text))
-    words = F.sum(F.when(begins, STRETCH_WORDS).otherwise(F.least("step", F.lit(STRETCH_WORDS))))
-    head = F.min(F.struct("at", "line", "first")).alias("head")
-    passages = found.groupBy("doc_id", "version", "removed", "passage").agg(head, F.min("start").alias("start"), F.max("end").alias("end"), words.alias("words"))
-    kept_doc, kept_line = (F.when(F.col("removed"), F.col(f"head.first.{c}")).otherwise(F.col(own)) for c, own in (("doc_id", "doc_id"), ("line", "head.line")))
-    return passages.where(F.col("words") >= min_words).select(
-        "doc_id", F.col("head.line").alias("paragraph"), "start", "end", kept_doc.alias("kept_doc_id"), kept_line.alias("kept_paragraph"), "removed",
+    equal = F.sum(F.when(begins, SHINGLE_WORDS).otherwise(F.least("step", F.lit(SHINGLE_WORDS))))
+    ends = [f(F.struct("at", "other")).alias(name) for f, name in ((F.min, "head"), (F.max, "tail"))]
+    passages = found.groupBy("doc_id", "version", "removed", "passage").agg(*ends, equal.alias("equal"))
+    seen = min_words - 2 * (NEIGHBOURS - 1)
+    long_enough = (F.col("tail.at") - F.col("head.at") + SHINGLE_WORDS >= seen) & (3 * F.col("equal") >= 2 * seen)
+    after = lambda place: F.struct(f"{place}.doc_id", f"{place}.version", (F.col(f"{place}.at") + SHINGLE_WORDS).alias("at"))
+    passages = passages.where(long_enough).select(
+        "removed", F.struct("doc_id", "version", "head.at").alias("head"), F.col("head.other").alias("head_other"),
+        F.struct("doc_id", "version", (F.col("tail.at") + SHINGLE_WORDS).alias("at")).alias("tail"), after("tail.other").alias("tail_other"),
+    )
+    passages = materialize(passages, "passages")
+
+    # Marks stand up to seven words inside a passage: compare the words beyond them.
+    sides = ("head", "head_other", "tail", "tail_other")
+    wanted = passages.select(F.explode(F.array(*sides)).alias("place")).select("place.*")
+    wanted = wanted.groupBy("doc_id", "version").agg(F.collect_set("at").alias("places"))
+
+    def read_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0] for c in EDGE_SCHEMA.split(", ")]
+        for batch in batches:
+            rows = zip(batch["doc_id"], batch["version"], batch["text"], batch["places"], strict=True)
+            yield pd.DataFrame([(d, v, *edge) for d, v, text, places in rows for edge in edges_of(text, places)], columns=names)
+
+    edges = texts.join(wanted, ["doc_id", "version"]).mapInPandas(read_edges, EDGE_SCHEMA).dropDuplicates(["doc_id", "version", "at"])
+    edges = materialize(edges, "passage-edges").select(F.struct("doc_id", "version", "at").alias("place"), F.struct("line", "before", "starts", "after", "ends").alias("edge"))
+    for side in sides:
+        passages = passages.join(edges.select(F.col("place").alias(side), F.col("edge").alias(f"{side}_edge")), side)
+    start = F.get("head_edge.starts", equal_words("head_edge.before", "head_other_edge.before"))
+    end = F.get("tail_edge.ends", equal_words("tail_edge.after", "tail_other_edge.after"))
+    kept_doc, kept_line = (F.when(F.col("removed"), F.col(f"head_other{c}")).otherwise(F.col(f"head{c}")) for c in (".doc_id", "_edge.line"))
+    return passages.select(
+        F.col("head.doc_id").alias("doc_id"), F.col("head_edge.line").alias("paragraph"), start.alias("start"), end.alias("end"),
+        kept_doc.alias("kept_doc_id"), kept_line.alias("kept_paragraph"), "removed",
     )
