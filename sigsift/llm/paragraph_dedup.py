@@ -123,7 +123,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
 
     wanted = contents.join(candidates, "content", "left_semi").select("content", "first.place.*")
     line = F.expr("substring(text, start + 1, end - start)")
-    lines = texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"]).select("content", line.alias("line"))
+    lines = texts.join(wanted, ["doc_id", "version"]).select("content", line.alias("line")).dropDuplicates(["content"])
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         band, members = None, []

@@ -1,8 +1,8 @@
 """Finds passages that repeat, wherever they stand and however they are broken into lines.
 
-Cutting texts at fixed places would miss passages that stand in different surroundings. So each
-eight neighbouring ten-word shingles give their MinHash, which is the same wherever those words
-stand, and overlapping surroundings mostly share it: about one shingle in every 4.5 words is left.
+Cutting texts at fixed places would miss passages that stand in different surroundings. So every
+ten neighbouring ten-word shingles give their MinHash, which is the same wherever those words
+stand, and overlapping surroundings mostly share it: about one shingle in every 5.5 words is left.
 Such shingles that occur twice are exact matches already, and neighbouring ones are joined into
 passages. Each passage is kept at the place that comes first.
 """
@@ -21,7 +21,7 @@ from sigsift.llm.frames import text_of
 from sigsift.session import materialize
 
 SHINGLE_WORDS = 10
-NEIGHBOURS = 8  # shingles that give one MinHash together
+NEIGHBOURS = 10  # shingles that give one MinHash together
 GAP_WORDS = 2 * NEIGHBOURS  # a changed word, and what may go unseen on both sides of it
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 MARK_SCHEMA = "doc_id long, version int, at int, mark long"
@@ -84,14 +84,15 @@ def equal_words(a: str, b: str) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """Every passage of ``min_words`` words or more that repeats, and the places that come first.
 
     doc_id, paragraph (number of the line it begins in), start and end (code points),
     kept_doc_id and kept_paragraph (where its first words stand first, by doc_id, then place)
     and removed (whether that is another place than this one). Single changed words don't end a
-    passage. Some shorter repeats, from ``min_words - 14`` words on, are reported too. NULL and
-    short texts have no passages, equal rows count as one, and rows without a doc_id are left out.
+    passage; equal passages are found without exception from 19 words on, those with changes
+    mostly. NULL and short texts have no passages, equal rows count as one, and rows without a
+    doc_id are left out.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
     texts = texts.withColumn("version", F.hash("text"))  # a doc_id may come with several texts
@@ -120,15 +121,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ends = [f(F.struct("at", "other")).alias(name) for f, name in ((F.min, "head"), (F.max, "tail"))]
     passages = found.groupBy("doc_id", "version", "removed", "passage").agg(*ends, equal.alias("equal"))
     seen = min_words - 2 * (NEIGHBOURS - 1)
-    long_enough = (F.col("tail.at") - F.col("head.at") + SHINGLE_WORDS >= seen) & (3 * F.col("equal") >= 2 * seen)
-    after = lambda place: F.struct(f"{place}.doc_id", f"{place}.version", (F.col(f"{place}.at") + SHINGLE_WORDS).alias("at"))
+    length = F.col("tail.at") - F.col("head.at") + SHINGLE_WORDS
+    long_enough = (length >= seen) & (2 * F.col("equal") >= length)
+    behind = lambda place: F.struct(f"{place}.doc_id", f"{place}.version", (F.col(f"{place}.at") + SHINGLE_WORDS).alias("at"))
     passages = passages.where(long_enough).select(
         "removed", F.struct("doc_id", "version", "head.at").alias("head"), F.col("head.other").alias("head_other"),
-        F.struct("doc_id", "version", (F.col("tail.at") + SHINGLE_WORDS).alias("at")).alias("tail"), after("tail.other").alias("tail_other"),
+        F.struct("doc_id", "version", (F.col("tail.at") + SHINGLE_WORDS).alias("at")).alias("tail"), behind("tail.other").alias("tail_other"),
     )
     passages = materialize(passages, "passages")
 
-    # Marks stand up to seven words inside a passage: compare the words beyond them.
+    # Marks stand up to nine words inside a passage: compare the words beyond them.
     sides = ("head", "head_other", "tail", "tail_other")
     wanted = passages.select(F.explode(F.array(*sides)).alias("place")).select("place.*")
     wanted = wanted.groupBy("doc_id", "version").agg(F.collect_set("at").alias("places"))
@@ -143,10 +145,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     edges = materialize(edges, "passage-edges").select(F.struct("doc_id", "version", "at").alias("place"), F.struct("line", "before", "starts", "after", "ends").alias("edge"))
     for side in sides:
         passages = passages.join(edges.select(F.col("place").alias(side), F.col("edge").alias(f"{side}_edge")), side)
-    start = F.get("head_edge.starts", equal_words("head_edge.before", "head_other_edge.before"))
-    end = F.get("tail_edge.ends", equal_words("tail_edge.after", "tail_other_edge.after"))
+    before, after = (equal_words(f"{a}_edge.{c}", f"{a}_other_edge.{c}") for a, c in (("head", "before"), ("tail", "after")))
+    passages = passages.withColumns({"n_before": before, "n_after": after})
+    passages = passages.where(F.col("tail.at") + F.col("n_after") - F.col("head.at") + F.col("n_before") >= min_words)
     kept_doc, kept_line = (F.when(F.col("removed"), F.col(f"head_other{c}")).otherwise(F.col(f"head{c}")) for c in (".doc_id", "_edge.line"))
     return passages.select(
-        F.col("head.doc_id").alias("doc_id"), F.col("head_edge.line").alias("paragraph"), start.alias("start"), end.alias("end"),
+        F.col("head.doc_id").alias("doc_id"), F.col("head_edge.line").alias("paragraph"), F.get("head_edge.starts", F.col("n_before")).alias("start"), F.get("tail_edge.ends", F.col("n_after")).alias("end"),
         kept_doc.alias("kept_doc_id"), kept_line.alias("kept_paragraph"), "removed",
     )
