@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from sigsift.llm.paragraph_dedup import repeated_text
+from sigsift.llm.passages import repeated_passages
 
 
 def test_passages_meet_wherever_they_stand(spark):
@@ -23,3 +24,11 @@ def test_passages_meet_wherever_they_stand(spark):
         assert docs[i][r.start : r.end].lower().split() == (changed if i % 4 == 3 else passage)
         assert r.paragraph == 0 and (r.kept_doc_id, r.kept_paragraph) == (0, 0)
     assert repeated_text(frame.limit(0)).count() == 0
+
+
+def test_long_and_repeated_rows(spark):
+    alone = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, "spam " * 50_000), (2, alone), (2, alone), (3, " ".join(f"v{i}" for i in range(39))), (4, " ".join(f"v{i}" for i in range(39)))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    # The first ten words stay; equal rows and passages under 40 words are no repeats.
+    assert [(r.doc_id, r.start, r.end, r.kept_doc_id) for r in found] == [(1, 50, 249_999, 1)]
