@@ -11,6 +11,7 @@ feature.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,6 +35,8 @@ def cleaned_events(events: DataFrame, policy: str = "zero_then_drop") -> DataFra
     Columns: event_id, label, f0..f27.
     """
     current = current_events(events, [EVENT_ID] + VALUE_COLUMNS)
+    if policy == "mean":
+        current = materialize(current, "current-events")  # read for the means and for the result
     return clean(current, policy)
 
 
@@ -63,6 +66,14 @@ class PreparedEvents:
         """These events without the unscaled features, which models don't read, and persisted."""
         return PreparedEvents(self.table.drop("features"), self.standardizer).persist()
 
+    def only(self, cols: Sequence[str]) -> "PreparedEvents":
+        """These events as models see them that get no other scaled features than ``cols``."""
+        fitted = self.standardizer
+        at = [fitted.cols.index(c) for c in cols]
+        means, stds = (tuple(values[i] for i in at) for values in (fitted.means, fitted.stds))
+        table = self.table.select(EVENT_ID, "split", LABEL, F.array(*[F.col("scaled")[i] for i in at]).alias("scaled"))
+        return PreparedEvents(table, Standardizer(tuple(cols), means, stds, fitted.center))
+
     def persist(self) -> "PreparedEvents":
         """Keep the table for reuse by several fits (memory, spilling to disk).
 
