@@ -32,6 +32,7 @@ from sigsift.session import materialize
 
 ORDER = 5
 PREDICTIONS_AT_ONCE = 1_000_000
+ANSWERS_AT_ONCE = 200_000
 END = b"\n"  # the token that closes a text; no word holds it
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double"
 
@@ -55,8 +56,11 @@ def predictions(tokens: list[bytes]) -> np.ndarray:
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``keys`` in order, and the sum of their ``counts``."""
-    distinct, group = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(group, weights=counts, minlength=len(distinct)).astype(np.int64)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=first[1:])
+    return keys[first], np.add.reduceat(counts, np.flatnonzero(first)).astype(np.int64)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -201,8 +205,9 @@ def context_values(totals: DataFrame) -> DataFrame:
 
         def answers(rows: pd.DataFrame) -> pd.DataFrame:
             numbers = rows["prediction"].to_numpy().astype(np.uint64)
-            values = log_probabilities(numbers, levels(numbers, rows["n"].to_numpy(), table))
-            return pd.DataFrame({"prediction": rows["prediction"], "value": values})
+            trie = levels(numbers, rows["n"].to_numpy(), table)
+            parts = np.split(numbers, range(ANSWERS_AT_ONCE, len(numbers), ANSWERS_AT_ONCE))
+            return pd.DataFrame({"prediction": rows["prediction"], "value": np.concatenate([log_probabilities(part, trie) for part in parts])})
 
         for batch in batches:
             held.append(batch)
