@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,19 +59,33 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "table", folder: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder, or ``folder``, and read it back.
 
     Cuts the lineage: later stages (and retries after a lost executor) read the
     written files instead of recomputing model scoring or preparation, and the
     optimiser starts again from a plain scan. Each call writes a new folder.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+    path = f"{folder or shared_dir(spark) + '/materialized'}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`materialize` for large tables between steps, which are deleted on leaving.
+
+    What outlives the block must be written by then, as nothing can read these tables later.
+    """
+    folder = fresh_dir(spark, "scratch")
+    try:
+        yield lambda df, name: materialize(df, name, folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_concurrently(fn, items, max_workers: int = 4) -> list:
     """``[fn(x) for x in items]`` with the calls submitted as concurrent Spark jobs.
 

@@ -1,6 +1,7 @@
 import os
 
 from sigsift.plans.scores import rank_models
+from sigsift.session import materialize, scratch_tables
 from sigsift.sources.results import read_csv_report, results_table, write_csv
 
 
@@ -19,3 +20,12 @@ def test_leaderboard_ranks_ties_by_name_and_rewrites_replace(spark, scratch_dir)
 def test_blanks_around_names_survive_the_csv_sink(spark, scratch_dir):
     path = write_csv(results_table(spark, [("gbt ", 0.8), (" gbt", 0.7)]), os.path.join(scratch_dir, "blanks.csv"))
     assert {r.model for r in read_csv_report(spark, path, "model STRING, auc DOUBLE, tag STRING").collect()} == {"gbt ", " gbt"}
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with scratch_tables(spark) as keep:
+        table = keep(spark.range(10), "numbers")
+        files = table.inputFiles()
+        kept = materialize(table.where("id > 6"))
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
+    assert sorted(r.id for r in kept.collect()) == [7, 8, 9]
