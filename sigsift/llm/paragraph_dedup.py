@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sigsift.llm.components import connected_components
 from sigsift.llm.frames import read_table, text_of
 from sigsift.llm.passages import repeated_passages
-from sigsift.session import materialize
+from sigsift.session import materialize, scratch_tables
 
 SHINGLE_WORDS = 5
 ROWS_PER_BAND = 4
@@ -113,40 +113,42 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, similarity: float
             rows = [(d, v, *p) for d, v, t in zip(batch["doc_id"], batch["version"], batch["text"], strict=True) for p in paragraphs_of(t, min_words, n_bands)]
             yield pd.DataFrame(rows, columns=names)
 
-    paragraphs = materialize(texts.mapInPandas(cut, PARAGRAPH_SCHEMA), "paragraphs")
-    place = F.struct("doc_id", "paragraph", "start", "end", "version")
-    contents = materialize(paragraphs.groupBy("content").agg(F.min(F.struct(place.alias("place"), "bands")).alias("first")), "paragraph-contents")
-    keyed = contents.select("content", F.explode("first.bands").alias("band"))
-    members = keyed.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("members"))
-    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band")  # equal bands once
-    candidates = materialize(keyed.join(shared, "band"), "band-members")
-
-    wanted = contents.join(candidates, "content", "left_semi").select("content", "first.place.*")
-    line = F.expr("substring(text, start + 1, end - start)")
-    lines = texts.join(wanted, ["doc_id", "version"]).select("content", line.alias("line")).dropDuplicates(["content"])
-
-    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        band, members = None, []
-        for batch in batches:
-            links = []
-            for key, content, text in zip(batch["band"].tolist(), batch["content"], batch["line"], strict=True):
-                if key != band:
-                    links += verified_links(members, similarity)
-                    band, members = key, []
-                members.append((content, text))
-            yield pd.DataFrame(links, columns=["a", "b"])
-        yield pd.DataFrame(list(verified_links(members, similarity)), columns=["a", "b"])
-
-    grouped = candidates.select("band", "content").join(lines, "content").repartition("band").sortWithinPartitions("band")
-    classes = connected_components(grouped.mapInPandas(verified, "a binary, b binary"))
-    placed = paragraphs.drop("bands").join(classes, F.col("content") == F.col("node"), "left")
-    placed = placed.withColumn("class", F.coalesce("component", "content")).drop("node", "component", "content")
-    firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "paragraph")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    kept_doc, kept_line = F.col("kept.doc_id"), F.col("kept.paragraph")
-    return placed.join(firsts, "class").select(
-        "doc_id", "paragraph", "start", "end", kept_doc.alias("kept_doc_id"), kept_line.alias("kept_paragraph"),
-        ((F.col("doc_id") != kept_doc) | (F.col("paragraph") != kept_line)).alias("removed"),
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        paragraphs = keep(texts.mapInPandas(cut, PARAGRAPH_SCHEMA), "paragraphs")
+        place = F.struct("doc_id", "paragraph", "start", "end", "version")
+        contents = keep(paragraphs.groupBy("content").agg(F.min(F.struct(place.alias("place"), "bands")).alias("first")), "paragraph-contents")
+        keyed = contents.select("content", F.explode("first.bands").alias("band"))
+        members = keyed.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("members"))
+        shared = members.where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band")  # equal bands once
+        candidates = keep(keyed.join(shared, "band"), "band-members")
+
+        wanted = contents.join(candidates, "content", "left_semi").select("content", "first.place.*")
+        line = F.expr("substring(text, start + 1, end - start)")
+        lines = texts.join(wanted, ["doc_id", "version"]).select("content", line.alias("line")).dropDuplicates(["content"])
+
+        def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            band, members = None, []
+            for batch in batches:
+                links = []
+                for key, content, text in zip(batch["band"].tolist(), batch["content"], batch["line"], strict=True):
+                    if key != band:
+                        links += verified_links(members, similarity)
+                        band, members = key, []
+                    members.append((content, text))
+                yield pd.DataFrame(links, columns=["a", "b"])
+            yield pd.DataFrame(list(verified_links(members, similarity)), columns=["a", "b"])
+
+        grouped = candidates.select("band", "content").join(lines, "content").repartition("band").sortWithinPartitions("band")
+        classes = connected_components(grouped.mapInPandas(verified, "a binary, b binary"))
+        placed = paragraphs.drop("bands").join(classes, F.col("content") == F.col("node"), "left")
+        placed = placed.withColumn("class", F.coalesce("component", "content")).drop("node", "component", "content")
+        firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "paragraph")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+        kept_doc, kept_line = F.col("kept.doc_id"), F.col("kept.paragraph")
+        result = placed.join(firsts, "class").select(
+            "doc_id", "paragraph", "start", "end", kept_doc.alias("kept_doc_id"), kept_line.alias("kept_paragraph"),
+            ((F.col("doc_id") != kept_doc) | (F.col("paragraph") != kept_line)).alias("removed"),
+        )
+        return materialize(result, "repeated-lines")
 
 
 def repeated_text(docs: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def repeated_text(docs: DataFrame) -> DataFrame:
 
     Spans may overlap. What is removed always stands at an earlier place that keeps it.
     """
-    lines = materialize(repeated_paragraphs(docs), "repeated-lines")
+    lines = repeated_paragraphs(docs)
     held = lines.select(F.col("doc_id").alias("line_doc"), F.col("start").alias("line_start"), F.col("end").alias("line_end"), F.col("removed").alias("line_removed"))
     inside = (F.col("start") >= F.col("line_start")) & (F.col("end") <= F.col("line_end")) & (F.col("removed") == F.col("line_removed"))
     return lines.unionByName(repeated_passages(docs).join(held, (F.col("doc_id") == F.col("line_doc")) & inside, "left_anti"))

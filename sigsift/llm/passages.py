@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsift.llm.frames import text_of
-from sigsift.session import materialize
+from sigsift.session import materialize, scratch_tables
 
 SHINGLE_WORDS = 10
 NEIGHBOURS = 10  # shingles that give one MinHash together
@@ -84,29 +84,12 @@ def equal_words(a: str, b: str) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
-    """Every passage of ``min_words`` words or more that repeats, and the places that come first.
+def passages_of(found: DataFrame, min_words: int) -> DataFrame:
+    """Neighbouring marks that stand elsewhere too, joined into passages that may reach ``min_words``.
 
-    doc_id, paragraph (number of the line it begins in), start and end (code points),
-    kept_doc_id and kept_paragraph (where its first words stand first, by doc_id, then place)
-    and removed (whether that is another place than this one). Single changed words don't end a
-    passage; equal passages are found without exception from 19 words on, those with changes
-    mostly. NULL and short texts have no passages, equal rows count as one, and rows without a
-    doc_id are left out.
+    head and tail are the places of a passage's first mark and behind its last one, head_other and
+    tail_other those of the same words elsewhere; removed tells whether that is where they stay.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    texts = texts.withColumn("version", F.hash("text"))  # a doc_id may come with several texts
-
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [marks(word_hashes(t)) for t in batch["text"]]
-            counts = [len(at) for at, _ in found]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts), "version": np.repeat(batch["version"].to_numpy(), counts),
-                "at": np.concatenate([at for at, _ in found]), "mark": np.concatenate([m for _, m in found]).view(np.int64),
-            })
-
-    found = materialize(texts.mapInPandas(marked, MARK_SCHEMA), "passage-marks")
     place = F.struct("doc_id", "version", "at")
     groups = found.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     same_text = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
@@ -124,11 +107,37 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     length = F.col("tail.at") - F.col("head.at") + SHINGLE_WORDS
     long_enough = (length >= seen) & (2 * F.col("equal") >= length)
     behind = lambda place: F.struct(f"{place}.doc_id", f"{place}.version", (F.col(f"{place}.at") + SHINGLE_WORDS).alias("at"))
-    passages = passages.where(long_enough).select(
+    return passages.where(long_enough).select(
         "removed", F.struct("doc_id", "version", "head.at").alias("head"), F.col("head.other").alias("head_other"),
         F.struct("doc_id", "version", (F.col("tail.at") + SHINGLE_WORDS).alias("at")).alias("tail"), behind("tail.other").alias("tail_other"),
     )
-    passages = materialize(passages, "passages")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
+    """Every passage of ``min_words`` words or more that repeats, and the places that come first.
+
+    doc_id, paragraph (number of the line it begins in), start and end (code points),
+    kept_doc_id and kept_paragraph (where its first words stand first, by doc_id, then place)
+    and removed (whether that is another place than this one). Single changed words don't end a
+    passage; equal passages are found without exception from 19 words on, those with changes
+    mostly. NULL and short texts have no passages, equal rows count as one, and rows without a
+    doc_id are left out.
+    """
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
+    texts = texts.withColumn("version", F.hash("text"))  # a doc_id may come with several texts
+
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [marks(word_hashes(t)) for t in batch["text"]]
+            counts = [len(at) for at, _ in found]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts), "version": np.repeat(batch["version"].to_numpy(), counts),
+                "at": np.concatenate([at for at, _ in found]), "mark": np.concatenate([m for _, m in found]).view(np.int64),
+            })
+
+    with scratch_tables(docs.sparkSession) as keep:
+        found = keep(texts.mapInPandas(marked, MARK_SCHEMA), "passage-marks")
+        passages = materialize(passages_of(found, min_words), "passages")
 
     # Marks stand up to nine words inside a passage: compare the words beyond them.
     sides = ("head", "head_other", "tail", "tail_other")
