@@ -7,6 +7,7 @@ statistic). It needs every column's values in order, but no task sorts a whole c
 2. The counts are dealt to partitions by ranges of (column, value) and written with the number
    of their range. Spark's sampling sets the borders, so ranges stay even whatever the scales
    of the columns, and a group with a large share of all rows is spread over all of them.
+   More counts make more ranges, not larger ones, so a task sorts about as much at any size.
 3. Running counts are taken within each range; what lies in lower ranges comes from a table
    with one row per column, range and group.
 
@@ -16,6 +17,7 @@ difference lies at a value of the group or just below one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,8 @@ from pyspark.sql.window import Window
 
 from sigsift.session import materialize
 
+COUNTS_PER_RANGE = 500_000
+
 
 def distribution_distance(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per value of ``group`` and column: ``n_rows`` of the group and its ``distance`` from all rows.
@@ -35,8 +39,10 @@ def distribution_distance(df: DataFrame, group: str, columns: Sequence[str]) ->
     # As the field of a struct, a missing group equals itself in joins.
     long = df.select(F.struct(group).alias("who"), F.expr(f"stack({len(columns)}, {pairs}) as (feature, value)"))
     counts = long.groupBy("who", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    dealt = counts.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id())
-    written = materialize(dealt, "value-counts")
+    counted = materialize(counts, "value-counts")  # read for their number, the borders and the ranges
+    ranges = math.ceil(max(1, counted.count()) / COUNTS_PER_RANGE)
+    dealt = counted.repartitionByRange(ranges, "feature", "value").withColumn("range", F.spark_partition_id())
+    written = materialize(dealt, "value-ranges")
 
     def running(*keys: str) -> list[Column]:
         """Rows in lower ranges and in all ranges, per key."""
@@ -50,7 +56,7 @@ def distribution_distance(df: DataFrame, group: str, columns: Sequence[str]) ->
     group_before, group_total = running("who", "feature")
     all_before, all_total = running("feature")
     placed = (
-        known.select(
+        known.repartitionByRange(ranges, "range").select(
             "who", *here, "n",
             F.sum("n").over(Window.partitionBy(*here).orderBy("value")).alias("all_upto"),  # equal values included
             F.sum("n").over(Window.partitionBy(*here, "value")).alias("all_at"),

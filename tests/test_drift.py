@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from sigsift.operators import drift
 from sigsift.operators.drift import distribution_distance
+from sigsift.session import materialize
 
 
 def _distance(own: list[float], every: list[float]) -> float:
@@ -38,3 +40,14 @@ def test_a_single_group_does_not_drift_and_order_is_all_that_counts(spark):
     a, b = ({r.half: r.distance for r in halves.filter(f"feature = '{c}'").collect()} for c in ("x", "grown"))
     assert a == b
     assert distribution_distance(df.limit(0), "run", ["x"]).count() == 0
+
+
+def test_more_values_make_more_ranges_not_larger_ones(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(drift, "COUNTS_PER_RANGE", 200, raising=False)
+    monkeypatch.setattr(drift, "materialize", lambda df, name: written.setdefault(name, materialize(df, name)))
+    df = spark.range(4000).selectExpr("id % 2 as run", "cast(id as double) as x")
+    assert [r.distance for r in distribution_distance(df, "run", ["x"]).collect()] == pytest.approx([1 / 4000] * 2)
+    sizes = [r["count"] for t in written.values() if "range" in t.columns for r in t.groupBy("range").count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) <= 400
