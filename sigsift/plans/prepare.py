@@ -11,6 +11,7 @@ feature.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from sigsift.session import materialize
 from sigsift.operators.split import keyed_split, random_split
 from sigsift.operators.versions import current_events
 
+MOST_ROWS_PER_PART = 500_000
+
 
 def cleaned_events(events: DataFrame, policy: str = "zero_then_drop") -> DataFrame:
     """Current events (highest version per event_id) cleaned by ``policy``.
@@ -63,8 +66,14 @@ class PreparedEvents:
         return self.table.filter(F.col("split") == "test")
 
     def persist_scaled(self) -> "PreparedEvents":
-        """These events without the unscaled features, which models don't read, and persisted."""
-        return PreparedEvents(self.table.drop("features"), self.standardizer).persist()
+        """These events without the unscaled features, which models don't read, and persisted.
+
+        A fit passes over them hundreds of times, each pass as long as its slowest core. So they
+        are dealt evenly to a multiple of the cores, and no core gets a second part while others idle.
+        """
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        parts = cores * math.ceil(max(1, self.table.count()) / (cores * MOST_ROWS_PER_PART))
+        return PreparedEvents(self.table.drop("features").repartition(parts, EVENT_ID), self.standardizer).persist()
 
     def only(self, cols: Sequence[str]) -> "PreparedEvents":
         """These events as models see them that get no other scaled features than ``cols``."""

@@ -4,8 +4,10 @@ row-level windows are always partitioned."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sigsift.plans import events, ingest, scores
+from sigsift.operators.scale import Standardizer
+from sigsift.plans import events, ingest, prepare, scores
 
 ROW_LEVEL = {
     "clean_events": events.clean_events_table,
@@ -43,3 +45,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "raw_score" not in plan.split("ReadSchema")[1].split("\n")[0]
     clean = _plan(events.lepton_energy_table(spark, sf001))
     assert "source_file" not in clean.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_persisted_events_fill_all_cores_evenly(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "MOST_ROWS_PER_PART", 100, raising=False)
+    table = spark.range(0, 3000, 1, 3).selectExpr("id as event_id", "'train' as split", "1D as label", "array(1D) as features", "array(0D) as scaled")
+    kept = prepare.PreparedEvents(table, Standardizer(("f0",), (1.0,), (1.0,))).persist_scaled()
+    sizes = [r["count"] for r in kept.table.groupBy(F.spark_partition_id()).count().collect()]
+    kept.unpersist()
+    cores = spark.sparkContext.defaultParallelism
+    assert len(sizes) % cores == 0
+    assert sum(sizes) == 3000
+    assert max(sizes) < 200
