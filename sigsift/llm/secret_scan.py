@@ -5,16 +5,14 @@ random field (CRF) adds those that only their shape and surroundings betray: it
 word as the begin of a secret, inside one, or outside, from its shape, the words before it
 and features of the whole file, and Viterbi's algorithm picks the best tags.
 
-Only words of eight or more characters that hold a digit may be tagged as secret. All other
-words are outside, which cuts a text into short independent chains, so that whole texts are
-decoded exactly without visiting plain prose.
+Every word of a text is scored. Most words score so clearly as outside that no best path can tag
+them otherwise; they cut a text into short independent chains, which are decoded exactly.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,9 +27,12 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_WORD = re.compile(r"[A-Za-z0-9+/_.-]+")
-_DIGIT = re.compile(r"[0-9]")
-_CLUE = re.compile(r"(?ai)pass|secret|token|key|auth|cred|pwd")
+_CLUES = (b"pass", b"secret", b"token", b"key", b"auth", b"cred", b"pwd")
+# What a character adds to its word; 0 for characters that end words.
+_LOWER, _UPPER, _DIGIT, _DOT, _DASH, _PLUS, _NOT_HEX = (1 << i for i in range(7))
+_ADDS = np.zeros(256, dtype=np.uint8)
+for _chars, _kind in (("a-z", _LOWER), ("A-Z", _UPPER), ("0-9", _DIGIT), (".", _DOT), ("/-", _DASH), ("+_", _PLUS), ("G-Zg-z+/_.-", _NOT_HEX)):
+    _ADDS[[c for c in range(128) if re.match(f"[{_chars}]", chr(c))]] |= _kind
 BEGIN, INSIDE, OUTSIDE = range(3)
 # Allowed moves: inside only follows begin or inside.
 _MOVES = np.array([[0, 0, 0], [0, 0, 0], [0, -np.inf, 0]])
@@ -50,37 +51,49 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _features(text: str, start: int, end: int, before: list[str], of_file: tuple[bool, ...]) -> list[bool]:
-    word, lead = text[start:end], text[max(0, start - 3) : start].replace(" ", "")
-    digits, letters = sum(map(str.isdigit, word)), sum(map(str.isalpha, word))
-    n = len(word)
-    return [
-        True, n >= 12, n >= 16, n >= 24, n >= 40,
-        not letters, digits * 4 > n, digits * 2 > n, len(set(word)) >= 10,
-        word.islower(), word.isupper(), not (word.islower() or word.isupper()),
-        "." in word, "-" in word or "/" in word, re.fullmatch("[0-9a-fA-F]+", word) is not None,
-        lead[-1:] in ("=", ":"), lead[-1:] in ("'", '"'),
-        bool(before) and _CLUE.search(before[-1]) is not None, len(before) > 1 and _CLUE.search(before[-2]) is not None,
-        *of_file,
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the text: their places (start, end), line numbers and features (word, feature)."""
+    raw = text.encode("latin-1", "replace")  # one byte per code point; words are ASCII
+    codes = np.frombuffer(raw, dtype=np.uint8)
+    adds = _ADDS[codes]
+    places = np.flatnonzero(np.diff(adds != 0, prepend=False, append=False)).reshape(-1, 2)
+    start, n = places[:, 0], places[:, 1] - places[:, 0]
+    line = np.searchsorted(np.flatnonzero(codes == ord("\n")), start)
+    if not len(start):
+        return places, line, np.zeros((0, N_FEATURES))
+    has, digits = np.bitwise_or.reduceat(adds, start), np.add.reduceat((adds & _DIGIT) != 0, start, dtype=np.int64)
+    many = np.zeros(len(start), dtype=bool)
+    for i in np.flatnonzero(n >= 10):
+        many[i] = len(set(raw[places[i, 0] : places[i, 1]])) >= 10
+    lead = np.full(len(start), ord(" "), dtype=np.uint8)  # the last of three characters in front that is no blank
+    padded = np.concatenate([np.full(3, ord(" "), dtype=np.uint8), codes])
+    for back in range(3):
+        lead = np.where(lead == ord(" "), padded[start + 2 - back], lead)
+    small, clue = raw.lower(), np.zeros(len(start) + 2, dtype=bool)
+    clues = [m.start() for word in _CLUES if word in small for m in re.finditer(word, small)]
+    clue[np.searchsorted(start, clues, "right") + 1] = True
+    same = np.concatenate([[-1, -1], line])  # lines of the words before
+    case = has & (_LOWER | _UPPER)
+    features = [
+        n > 0, n >= 8, n >= 12, n >= 16, n >= 24, n >= 40,
+        case == 0, digits > 0, digits * 4 > n, digits * 2 > n, many,
+        case == _LOWER, case == _UPPER, (case == 0) | (case == _LOWER | _UPPER),
+        has & _DOT != 0, has & _DASH != 0, has & _NOT_HEX == 0,
+        (lead == ord("=")) | (lead == ord(":")), (lead == ord("'")) | (lead == ord('"')),
+        clue[1:-1] & (same[1:-1] == line), clue[:-2] & (same[:-2] == line),
+        *(np.full(len(start), of_file) for of_file in (b"{" in raw or b";" in raw, b"=" in raw, bool(clues))),
     ]
+    return places, line, np.array(features, dtype=float).T
+
+
+N_FEATURES = 24
 
 
 def chains(text: str) -> list[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Runs of neighbouring words that may be secrets: their places and features (word, feature)."""
-    of_file = ("{" in text or ";" in text, "=" in text, _CLUE.search(text) is not None)
-    found, at = [], 0
-    while digit := _DIGIT.search(text, at):
-        line_start = text.rfind("\n", 0, digit.start()) + 1
-        at = text.find("\n", digit.start())
-        at = len(text) if at < 0 else at
-        words = [m.span() for m in _WORD.finditer(text, line_start, at)]
-        may = [b - a >= 8 and _DIGIT.search(text, a, b) is not None for a, b in words]
-        for secret, run in groupby(range(len(words)), may.__getitem__):
-            if secret:
-                run = list(run)
-                rows = [_features(text, *words[i], [text[a:b] for a, b in words[max(0, i - 2) : i]], of_file) for i in run]
-                found.append(([words[i] for i in run], np.array(rows, dtype=float)))
-    return found
+    """The words of each line that has any: their places and features (word, feature)."""
+    places, line, features = words_of(text)
+    cuts = np.flatnonzero(np.diff(line)) + 1
+    return [([*map(tuple, p.tolist())], f) for p, f in zip(np.split(places, cuts), np.split(features, cuts)) if len(p)]
 
 
 @dataclass(frozen=True)
@@ -104,11 +117,29 @@ class SecretTagger:
             path.append(tag := int(step[tag]))
         return path[::-1]
 
+    def undecided(self, features: np.ndarray) -> np.ndarray:
+        """Whether a best path may tag each word as part of a secret.
+
+        Any path through a secret word can be led outside there, and begin anew at the next word
+        if that was inside. Where this always gains, the word is outside.
+        """
+        scores, moves = features @ self.emit, self.move + _MOVES
+        inside_next = np.append(scores[1:, INSIDE] - scores[1:, BEGIN], 0.0)
+        loss = np.full(len(scores), -np.inf)
+        for tag in (BEGIN, INSIDE):
+            after = max(moves[tag, to] - moves[OUTSIDE, to] for to in (BEGIN, OUTSIDE))
+            anew = moves[tag, INSIDE] - moves[OUTSIDE, BEGIN] + (moves[INSIDE] - moves[BEGIN]).max()
+            before = (moves[:, tag] - moves[:, OUTSIDE]).max()
+            loss = np.maximum(loss, scores[:, tag] - scores[:, OUTSIDE] + before + np.maximum(after, anew + inside_next))
+        return loss > -1e-9
+
     def spans(self, text: str) -> list[Span]:
         """Secrets that the tags find."""
+        places, line, features = words_of(text)
+        at = np.flatnonzero(self.undecided(features))
         spans: list[Span] = []
-        for places, features in chains(text):
-            for (start, end), tag in zip(places, self.tags(features), strict=True):
+        for run in np.split(at, np.flatnonzero((np.diff(at) > 1) | (np.diff(line[at]) > 0)) + 1) if len(at) else []:
+            for (start, end), tag in zip(places[run].tolist(), self.tags(features[run]), strict=True):
                 if tag == BEGIN:
                     spans.append(("crf", start, end))
                 elif tag == INSIDE:
@@ -116,47 +147,81 @@ class SecretTagger:
         return spans
 
 
-def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
-    top = values.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(values - top).sum(axis=axis))
+def _truth(text: str, places: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Tags of the words by the fixed patterns; of an assignment, only the value is secret."""
+    tags = np.full(len(places), OUTSIDE)
+    secret = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    for start, end in secret + [s[1:] for s in known_spans(text) if s[0] != "assign"]:
+        first, last = np.searchsorted(places[:, 1], start, "right"), np.searchsorted(places[:, 0], end)
+        new = tags[first:last] == OUTSIDE
+        tags[first:last][new] = INSIDE
+        if len(new) and new[0]:
+            tags[first] = BEGIN
+    first = np.diff(line, prepend=-1) > 0
+    broken = (tags == INSIDE) & (first | (np.roll(tags, 1) == OUTSIDE))
+    return np.where(broken, BEGIN, tags)
 
 
-def train_tagger(texts: list[str], rounds: int = 60, rate: float = 0.3) -> SecretTagger:
-    """Fits the CRF to ``texts``, taking what the fixed patterns find there as the truth.
+def train_tagger(texts: list[str], rounds: int = 60, rate: float = 0.3, longest: int = 100) -> SecretTagger:
+    """Fits the CRF to all words of ``texts``, taking what the fixed patterns find there as the truth.
 
-    Maximises the conditional likelihood with a small ridge penalty; expected counts come
-    from the forward-backward recursion.
+    Maximises the conditional likelihood with a small ridge penalty; expected counts come from
+    the forward-backward recursion, which takes one step in all lines at once. Lines of more than
+    ``longest`` words are fitted in pieces. Steps are scaled per weight, as secrets are rare.
     """
-    cases = []
+    powers = 1 << np.arange(N_FEATURES)
+    codes, tags, sizes = [np.array([], dtype=np.int64)], [np.array([], dtype=np.int64)], [np.array([], dtype=np.int64)]
     for text in texts:
-        known = known_spans(text)
-        for places, features in chains(text):
-            holders = [next((i for i, (_, a, b) in enumerate(known) if a < end and start < b), None) for start, end in places]
-            tags = [OUTSIDE if h is None else INSIDE if i and holders[i - 1] == h else BEGIN for i, h in enumerate(holders)]
-            cases.append((features, np.array(tags)))
-    width = cases[0][0].shape[1] if cases else len(_features("", 0, 0, [], (False,) * 3))
-    emit, move = np.zeros((width, 3)), np.zeros((3, 3))
-    emit[0, OUTSIDE] = 1.0
-    speed = [np.zeros_like(emit), np.zeros_like(move)]
-    for _ in range(rounds if cases else 0):
-        up = [-0.001 * len(cases) * emit, -0.001 * len(cases) * move]
-        for features, tags in cases:
-            scores, moves, n = features @ emit, move + _MOVES, len(tags)
-            ahead, behind = np.empty((n, 3)), np.empty((n, 3))
-            ahead[0], behind[-1] = moves[OUTSIDE] + scores[0], moves[:, OUTSIDE]
-            for i in range(1, n):
-                ahead[i] = _log_sum(ahead[i - 1][:, None] + moves, 0) + scores[i]
-                behind[-1 - i] = _log_sum(moves + scores[-i] + behind[-i], 1)
-            total = _log_sum(ahead[-1] + behind[-1], 0)
-            up[0] += features.T @ (np.eye(3)[tags] - np.exp(ahead + behind - total))
-            path = [OUTSIDE, *tags, OUTSIDE]
-            np.add.at(up[1], (path[:-1], path[1:]), 1)
-            up[1][OUTSIDE] -= np.exp(ahead[0] + behind[0] - total)
-            up[1][:, OUTSIDE] -= np.exp(ahead[-1] + behind[-1] - total)
-            for i in range(1, n):
-                up[1] -= np.exp(ahead[i - 1][:, None] + moves + scores[i] + behind[i] - total)
-        speed = [0.8 * v + rate * u / len(cases) for v, u in zip(speed, up, strict=True)]
-        emit, move = emit + speed[0], move + speed[1]
+        places, line, features = words_of(text)
+        lengths = np.unique(line, return_counts=True)[1]
+        codes.append((features @ powers).astype(np.int64))
+        tags.append(_truth(text, places, line))
+        sizes += [np.minimum(longest, n - np.arange(0, n, longest)) for n in lengths]
+    codes, tags, sizes = map(np.concatenate, (codes, tags, sizes))
+    emit, move = np.zeros((N_FEATURES, 3)), np.zeros((3, 3))
+    emit[0, OUTSIDE] = 3.0
+    if not len(codes):
+        return SecretTagger(emit, move)
+    # Words by their number in the piece, longest pieces first: step t holds the first ``active[t]`` pieces.
+    order = np.argsort(-sizes, kind="stable")
+    begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    active = [int(np.searchsorted(-sizes, -t)) for t in range(sizes[0] + 1)]
+    at = np.concatenate([begins[:n] + t for t, n in enumerate(active[:-1])])
+    tags, (kinds, kind) = tags[at], np.unique(codes[at], return_inverse=True)
+    rows = (kinds[:, None] & powers != 0).astype(float)
+    offset = np.concatenate([[0], np.cumsum(active)])
+    before = np.concatenate([np.arange(n) + offset[t] for t, n in enumerate(active[1:])])  # of all words but the first
+    last = np.concatenate([np.arange(b, a) + offset[t] for t, (a, b) in enumerate(zip(active, active[1:]))])
+    first, later = slice(0, active[0]), slice(active[0], None)
+    tags = np.where((np.arange(len(tags)) < active[0]) & (tags == INSIDE), BEGIN, tags)
+    seen = [np.zeros((len(kinds), 3)), np.zeros((3, 3))]
+    np.add.at(seen[0], (kind, tags), 1)
+    for pair in ((OUTSIDE, tags[first]), (tags[before], tags[later]), (tags[last], OUTSIDE)):
+        np.add.at(seen[1], pair, 1)
+    speed, size = np.zeros((N_FEATURES + 3, 3)), np.zeros((N_FEATURES + 3, 3))
+    for step in range(1, rounds + 1):
+        scores, moves = rows @ emit, np.exp(move + _MOVES)
+        here = np.exp(scores - scores.max(axis=1, keepdims=True))[kind]
+        ahead, behind = np.empty_like(here), np.empty_like(here)
+        ahead[first] = moves[OUTSIDE] * here[first]
+        behind[last] = moves[:, OUTSIDE]
+        for t, n in enumerate(active[1:-1], 1):
+            now = (ahead[offset[t - 1] : offset[t - 1] + n] @ moves) * here[offset[t] : offset[t] + n]
+            ahead[offset[t] : offset[t] + n] = now / now.sum(axis=1, keepdims=True)
+        for t in range(len(active) - 2, 0, -1):
+            now = (here[offset[t] : offset[t + 1]] * behind[offset[t] : offset[t + 1]]) @ moves.T
+            behind[offset[t - 1] : offset[t - 1] + active[t]] = now / now.sum(axis=1, keepdims=True)
+        chance = ahead * behind
+        chance /= chance.sum(axis=1, keepdims=True)
+        sums = np.stack([np.bincount(kind, chance[:, tag], len(kinds)) for tag in range(3)], axis=1)
+        from_, to = ahead[before], here[later] * behind[later]
+        pairs = moves * ((from_ / ((from_ @ moves) * to).sum(axis=1, keepdims=True)).T @ to)
+        pairs[OUTSIDE] += chance[first].sum(axis=0)
+        pairs[:, OUTSIDE] += chance[last].sum(axis=0)
+        up = np.concatenate([rows.T @ (seen[0] - sums), seen[1] - pairs]) - 0.1 * np.concatenate([emit, move])
+        speed, size = 0.8 * speed + 0.2 * up, 0.95 * size + 0.05 * up**2
+        change = rate * speed / (1 - 0.8**step) / (np.sqrt(size / (1 - 0.95**step)) + 1e-9)
+        emit, move = emit + change[:N_FEATURES], move + change[N_FEATURES:]
     return SecretTagger(emit, move)
 
 

@@ -49,7 +49,24 @@ def test_viterbi_finds_the_best_path():
 def test_tagger_adds_secrets_without_a_keyword(tagger):
     found = all_spans('credential "Qw7Er5Ty3Ui1Op9As8" beside 123456789 and plain words', tagger)
     assert found == [("crf", 12, 30)]
-    assert chains("plain words\nwithout numbers") == []
+    assert [places for places, _ in chains("plain words\nwithout numbers")] == [[(0, 5), (6, 11)], [(12, 19), (20, 27)]]
+
+
+def test_tagger_decides_on_words_without_digits():
+    value = "QwErTyUiOpAsDfGhJkLz"
+    texts = [f'line of plain words\napi_key = "{value[i:]}{value[:i]}" and more words' for i in range(20)]
+    assert all_spans(f'credential "{value}" beside plain words', train_tagger(texts)) == [("crf", 12, 32)]
+
+
+def test_words_left_out_of_chains_are_outside_on_the_best_path():
+    rng = np.random.default_rng(5)
+    n_left_out = 0
+    for _ in range(200):
+        tagger, features = SecretTagger(2 * rng.normal(size=(4, 3)), rng.normal(size=(3, 3))), rng.normal(size=(12, 4))
+        left_out = ~tagger.undecided(features)
+        n_left_out += left_out.sum()
+        assert {tag for tag, out in zip(tagger.tags(features), left_out) if out} <= {OUTSIDE}
+    assert n_left_out > 100
 
 
 def test_columns(spark, tagger):
