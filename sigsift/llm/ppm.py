@@ -19,11 +19,12 @@ predictions of a part are answered at once.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from sigsift.session import materialize
 ORDER = 5
 PREDICTIONS_AT_ONCE = 1_000_000
 ANSWERS_AT_ONCE = 200_000
+TEXT_AT_ONCE = 2 << 20
 END = b"\n"  # the token that closes a text; no word holds it
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double"
 
@@ -135,62 +137,62 @@ def log_probabilities(numbers: np.ndarray, trie: list[Level]) -> np.ndarray:
     return result - np.where(done, 0.0, np.log10(256 - np.where(done, 0, ruled_out[0])))
 
 
-class Tally:
-    """Counts numbers; equal ones are joined again and again, so that only distinct ones are held."""
+def tokens_in_parts(docs: pa.Table) -> Iterator[tuple[list[bool], list[list[bytes]], pa.Array]]:
+    """Texts of about TEXT_AT_ONCE bytes at a time: whether each is held out, its tokens, and all tokens in a row.
 
-    def __init__(self):
-        self._parts, self._size = [(np.array([], dtype=np.uint64), np.array([], dtype=np.int64))], 0
-
-    def add(self, numbers: np.ndarray, count: int) -> None:
-        self._parts.append((numbers, np.full(len(numbers), count, dtype=np.int64)))
-        self._size += len(numbers)
-        if self._size >= PREDICTIONS_AT_ONCE:
-            self._parts, self._size = [self.sums()], 0
-
-    def sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct numbers in order, and their counts."""
-        numbers, counts = (np.concatenate(column) for column in zip(*self._parts))
-        return _sums(numbers, counts)
+    The tables of a block stay in Arrow's memory, where they came in; only a part becomes Python objects.
+    """
+    ends = np.cumsum(pc.binary_length(docs["text"]).to_numpy(), dtype=np.int64)
+    for part in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // TEXT_AT_ONCE)) + 1):
+        rows = docs.slice(part[0], len(part))
+        texts = [tokens_of(text) for text in rows["text"].to_pylist()]
+        yield rows["held_out"].to_pylist(), texts, pa.array([token for tokens in texts for token in tokens], pa.binary())
 
 
-def block_needs(docs: pd.DataFrame) -> pd.DataFrame:
+def block_needs(docs: pa.Table) -> pa.Table:
     """Distinct words and predictions of a block with their training counts, one of both per row.
 
     Those of held-out texts are asked for with a count of 0.
     """
-    words, tally = Counter(), Tally()
-    for text, held in zip(docs["text"], docs["held_out"], strict=True):
-        tokens = tokens_of(text)
-        if held:
-            for token in tokens:
-                words.setdefault(token, 0)
-        else:
-            words.update(tokens)
-        tally.add(predictions(tokens), int(not held))
-    numbers, counts = tally.sums()
-    return pd.DataFrame({
-        "block": docs["block"].iloc[0],
-        "word": [*words, *[None] * len(numbers)],
-        "prediction": np.concatenate([np.zeros(len(words), dtype=np.uint64), numbers]).astype(np.int64),
-        "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts]),
-    })
-
-
-def block_scores(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    words = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+    numbers, counts = np.array([], dtype=np.uint64), np.array([], dtype=np.int64)
+    for held, texts, tokens in tokens_in_parts(docs):
+        uses = np.repeat(~np.array(held), [*map(len, texts)]).astype(np.int64)
+        words = pa.concat_tables([words, pa.table({"word": tokens, "n": uses})])
+        words = words.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        found = [(numbers, counts)]
+        for out in set(held):
+            new = np.concatenate([predictions(text) for text, own in zip(texts, held, strict=True) if own == out])
+            new, n = np.unique(new, return_counts=True)
+            found.append((new, n * int(not out)))
+        numbers, counts = _sums(*map(np.concatenate, zip(*found, strict=True)))
+
+    def needs(word: pa.Array, prediction: np.ndarray, n: pa.Array) -> pa.Table:
+        return pa.table([pa.repeat(docs["block"][0], len(word)), word, prediction, n], ["block", "word", "prediction", "n"])
+
+    return pa.concat_tables([
+        needs(words["word"], np.zeros(len(words), dtype=np.int64), words["n"]),
+        needs(pa.nulls(len(numbers), pa.binary()), numbers.astype(np.int64), pa.array(counts)),
+    ])
+
+
+def block_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Sums over the tokens and bytes of each document of a block, from the values of all it needs."""
-    is_word = answers["word"].notna().to_numpy()
-    values, known = answers["value"].to_numpy(), answers["prediction"].to_numpy()[~is_word]
+    is_word = pc.is_valid(answers["word"])
+    words, numbers = answers.filter(is_word), answers.select(["prediction", "value"]).filter(pc.invert(is_word))
+    counts, words = np.log10(words["value"].to_numpy() + 1), words["word"].combine_chunks()
+    known = numbers["prediction"].to_numpy()
     order = np.argsort(known)
-    known, logs = known[order], values[~is_word][order]
-    number = {word: i for i, word in enumerate(answers["word"][is_word])}
-    counts = np.log10(values[is_word] + 1)
-    rows = []
-    for doc_id, held, text in zip(docs["doc_id"], docs["held_out"], docs["text"], strict=True):
-        tokens = tokens_of(text)
-        at = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
-        found = np.searchsorted(known, predictions(tokens).astype(np.int64))
-        rows.append((doc_id, held, len(at), int((counts[at] > 0).sum()), counts[at].sum(), logs[found].sum()))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
+    known, logs = known[order], numbers["value"].to_numpy()[order]
+    del numbers, order
+    sums = []
+    for held, texts, tokens in tokens_in_parts(docs):
+        at = pc.index_in(tokens, words).to_numpy()
+        for out, text, own in zip(held, texts, np.split(at, np.cumsum([*map(len, texts)])[:-1]), strict=True):
+            found = np.searchsorted(known, predictions(text).astype(np.int64))
+            sums.append((out, len(own), int((counts[own] > 0).sum()), float(counts[own].sum()), float(logs[found].sum())))
+    names = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
+    return pa.table([docs["doc_id"].cast(pa.int64()), *map(pa.array, zip(*sums, strict=True))], names)
 
 
 def context_values(totals: DataFrame) -> DataFrame:
@@ -236,7 +238,7 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = 32 << 20) -> DataF
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    needs = materialize(rows.groupBy("block").applyInPandas(block_needs, "block int, word binary, prediction long, n long"), "ppm-needs")
+    needs = materialize(rows.groupBy("block").applyInArrow(block_needs, "block int, word binary, prediction long, n long"), "ppm-needs")
     of_words, of_contexts = needs.where("word IS NOT NULL"), needs.where("word IS NULL")
     words = materialize(of_words.groupBy("word").agg(F.sum("n").alias("n")), "ppm-words")
     trained = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
@@ -244,7 +246,7 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = 32 << 20) -> DataF
     known_words = of_words.select("block", "word", "prediction").join(words.select("word", F.col("n").cast("double").alias("value")), "word")
     known_contexts = of_contexts.select("block", "word", "prediction").join(context_values(contexts), "prediction")
     answers = known_words.unionByName(known_contexts)
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(block_scores, SCORE_SCHEMA)
+    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(block_scores, SCORE_SCHEMA)
     base = F.col("known_logs") - F.col("n_tokens") * F.log10(F.lit(float(trained[0] + trained[1] + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trained[0]).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 

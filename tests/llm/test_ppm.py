@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sigsift.llm.ppm import ORDER, document_scores, score_texts, tokens_of
+from sigsift.llm.ppm import ORDER, block_needs, block_scores, document_scores, score_texts, tokens_of
 
 
 def predictions(tokens: list[bytes]) -> list[bytes]:
@@ -39,6 +41,7 @@ def direct_model(texts: list[str]):
 
 def test_scores_by_definition(spark, monkeypatch):
     monkeypatch.setattr("sigsift.llm.ppm.PREDICTIONS_AT_ONCE", 50)
+    monkeypatch.setattr("sigsift.llm.ppm.TEXT_AT_ONCE", 100)
     rng = random.Random(2)
     texts = {i: " ".join(rng.choice(["The", "then", "thin", "été", "a", "b" * 9]) + rng.choice(["", "x", "n"]) for _ in range(rng.randint(0, 30))) for i in range(60)}
     texts |= {60: None, 61: "", 62: "unseen Ωords qqq"}
@@ -68,3 +71,19 @@ def test_order_of_words_counts(spark):
     frame = spark.createDataFrame([*((i, prose) for i in range(20)), (100, prose), (101, shuffled)], "doc_id long, text string")
     score = {r.doc_id: r.score for r in score_texts(frame, F.col("doc_id") >= 100).collect()}
     assert score[100] > score[101] + 5
+
+
+def test_words_of_a_block_stay_out_of_python_objects(monkeypatch):
+    monkeypatch.setattr("sigsift.llm.ppm.TEXT_AT_ONCE", 10_000)
+    texts = [" ".join(f"{n:06d}" for n in range(start, start + 100)) for start in range(0, 50_000, 100)]  # made up for the test
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts, "held_out": [False] * len(texts), "block": [0] * len(texts)})
+    tracemalloc.start()
+    try:
+        needs = block_needs(docs)
+        answers = needs.drop_columns("n").append_column("value", needs["n"].cast("double"))
+        scores = block_scores(docs, answers)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores["n_known"].to_pylist() == [101] * len(texts)
+    assert peak < 100 * len(answers)  # with words in a dictionary it was 191
