@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import same_rows
+from row_sets import same_rows
 from sigsift.operators.merge import append, missing_rows
 from sigsift.operators.roc import auc
 from sigsift.plans import ingest, scoring

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from row_sets import same_rows
 from sigsift.streaming.sources import run_until_caught_up, stream_table
 from sigsift.operators.merge import append, compact, missing_rows, read_latest
 from sigsift.plans import ingest
