@@ -34,7 +34,7 @@ from sigsift.session import materialize
 ORDER = 5
 PREDICTIONS_AT_ONCE = 1_000_000
 ANSWERS_AT_ONCE = 200_000
-TEXT_AT_ONCE = 2 << 20
+TEXT_AT_ONCE = 1 << 20
 END = b"\n"  # the token that closes a text; no word holds it
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double"
 
@@ -73,6 +73,17 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0)
 
 
+def _look_up_once(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, all of which the sorted ``keys`` hold; equal ones are looked up once, in order."""
+    order = np.argsort(wanted)
+    ordered = wanted[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    found = values[np.searchsorted(keys, ordered[first])]
+    result = np.empty(len(wanted), dtype=values.dtype)
+    result[order] = np.repeat(found, np.diff(first, append=len(wanted)))
+    return result
+
+
 class Level:
     """Byte counts after all contexts of ``order`` bytes: distinct (context, byte) numbers and their counts."""
 
@@ -147,6 +158,7 @@ def tokens_in_parts(docs: pa.Table) -> Iterator[tuple[list[bool], list[list[byte
         rows = docs.slice(part[0], len(part))
         texts = [tokens_of(text) for text in rows["text"].to_pylist()]
         yield rows["held_out"].to_pylist(), texts, pa.array([token for tokens in texts for token in tokens], pa.binary())
+        pa.default_memory_pool().release_unused()  # Arrow would keep what earlier parts took
 
 
 def block_needs(docs: pa.Table) -> pa.Table:
@@ -187,10 +199,16 @@ def block_scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
     del numbers, order
     sums = []
     for held, texts, tokens in tokens_in_parts(docs):
-        at = pc.index_in(tokens, words).to_numpy()
-        for out, text, own in zip(held, texts, np.split(at, np.cumsum([*map(len, texts)])[:-1]), strict=True):
-            found = np.searchsorted(known, predictions(text).astype(np.int64))
-            sums.append((out, len(own), int((counts[own] > 0).sum()), float(counts[own].sum()), float(logs[found].sum())))
+        tokens = tokens.dictionary_encode()
+        at = pc.index_in(words, tokens.dictionary)  # hashes the few words of this part, not all of the block
+        of_words = np.zeros(len(tokens.dictionary))
+        of_words[at.drop_null().to_numpy()] = counts[at.is_valid().to_numpy(zero_copy_only=False)]
+        of_tokens = np.split(of_words[tokens.indices.to_numpy()], np.cumsum([*map(len, texts)])[:-1])
+        numbers = [predictions(text).astype(np.int64) for text in texts]
+        ends = np.cumsum([*map(len, numbers)])[:-1]
+        of_bytes = np.split(_look_up_once(known, logs, np.concatenate(numbers)), ends)
+        for out, own, found in zip(held, of_tokens, of_bytes, strict=True):
+            sums.append((out, len(own), int((own > 0).sum()), float(own.sum()), float(found.sum())))
     names = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
     return pa.table([docs["doc_id"].cast(pa.int64()), *map(pa.array, zip(*sums, strict=True))], names)
 

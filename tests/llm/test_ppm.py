@@ -7,6 +7,7 @@ import random
 import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,14 @@ def test_words_of_a_block_stay_out_of_python_objects(monkeypatch):
         tracemalloc.stop()
     assert scores["n_known"].to_pylist() == [101] * len(texts)
     assert peak < 100 * len(answers)  # with words in a dictionary it was 191
+
+
+def test_equal_predictions_are_looked_up_once(monkeypatch):
+    docs = pa.table({"doc_id": range(50), "text": ["to be or not to be"] * 50, "held_out": [False] * 50, "block": [0] * 50})
+    needs = block_needs(docs)
+    looked_up, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda keys, wanted: looked_up.append(np.size(wanted)) or search(keys, wanted))
+    scores = block_scores(docs, needs.drop_columns("n").append_column("value", needs["n"].cast("double")))
+    assert sum(looked_up) == needs["word"].null_count
+    uses = Counter(predictions(tokens_of("to be or not to be"))).values()
+    assert scores["score"].to_pylist() == [sum(50 * n * n for n in uses)] * 50
